@@ -194,3 +194,51 @@ def file_columns(files: DataFrame) -> DataFrame:
             F.col("f.decimals").alias("decimals"),
         )
     )
+
+
+def spark_type_name(letter: str | None, width: int, decimals: int) -> str:
+    """Spark type of a field descriptor (driver-side twin of the Column version)."""
+    letter = (letter or "").upper()
+    if letter == "N" and decimals == 0:
+        return "int" if width <= 9 else ("bigint" if width <= 18 else f"decimal({min(width, 38)},0)")
+    if letter == "N":
+        return f"decimal({min(width, 38)},{decimals})"
+    return {"D": "date", "L": "boolean"}.get(letter, "string")
+
+
+def first_file_fields(files: DataFrame) -> DataFrame:
+    """Per table: the descriptors of its first readable file (modification time, then path)."""
+    hdr = dbf.headers(files, keep_content=False)
+    return hdr.groupBy("table_name").agg(
+        F.min_by(F.struct("path", "fields"), F.struct("modification_time", "path")).alias("f")
+    ).select("table_name", F.col("f.path").alias("path"), F.col("f.fields").alias("fields"))
+
+
+def first_file_layouts(files: DataFrame) -> dict[str, list[tuple[str, str, str]]]:
+    """Per table, the named fields of its first readable file as (name, spark type,
+    letter).  Header metadata only: one small row per table is read to the driver."""
+    out = {}
+    for row in first_file_fields(files).collect():
+        out[row["table_name"]] = [
+            (f["field_name"], spark_type_name(f["field_type"], f["width"], f["decimals"]),
+             (f["field_type"] or "").upper())
+            for f in row["fields"] if f["field_name"] is not None
+        ]
+    return out
+
+
+PRESETS = {spec.short_name: spec for spec in ALL_SPECS}
+
+
+def spec_for_table(table_name: str, layout: list[tuple[str, str, str]] | None) -> TableSpec:
+    """The preset of a landing table, or one derived from its first file's layout."""
+    if table_name in PRESETS:
+        return PRESETS[table_name]
+    cols = tuple((n, t) for n, t, _ in (layout or []))
+    return TableSpec(table_name, table_name, key_for(table_name), cols)
+
+
+def table_rows(files: DataFrame, table_name: str, spec: TableSpec) -> DataFrame:
+    """Typed live rows of the files whose table name is exactly ``table_name``."""
+    hdr = dbf.headers(files).filter(F.col("table_name") == table_name)
+    return decode_records(hdr, spec.columns)
