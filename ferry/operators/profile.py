@@ -233,3 +233,51 @@ def functional_dependencies(df: DataFrame, table_name: str) -> DataFrame:
         F.element_at(names, F.col("rhs") + 1).alias("rhs"),
         F.col("lhs_distinct").cast("bigint"),
     )
+
+
+def _set_hashes(cols: list[str], members: tuple[int, ...]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a column set's values; a NULL bitmap is
+    hashed first so that NULLs in different positions never look alike."""
+    values = [F.col(cols[i]) for i in members]
+    bitmap = sum((F.col(cols[i]).isNull().cast("int") * (1 << k) for k, i in enumerate(members)), F.lit(0))
+    return F.xxhash64(bitmap, *values), F.xxhash64(F.lit("salt"), bitmap, *values)
+
+
+def unique_sets(distinct_rows: DataFrame, sets: list[tuple[int, ...]]) -> set[tuple[int, ...]]:
+    """The column sets (by index) on which no two distinct rows agree.
+
+    Every row is emitted once per set as (set, hash pair) and grouped; a set with
+    a repeated hash pair is not unique.  Uniqueness claims are exact; a repeat
+    can only be false through a 128-bit hash collision."""
+    if not sets:
+        return set()
+    cols = distinct_rows.columns
+    entries = []
+    for sid, members in enumerate(sets):
+        h1, h2 = _set_hashes(cols, members)
+        entries.append(F.struct(F.lit(sid).alias("s"), h1.alias("h1"), h2.alias("h2")))
+    long = distinct_rows.select(F.inline(F.array(*entries)))
+    repeated = (long.groupBy("s", "h1", "h2").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+                .select("s").distinct())
+    bad = {r["s"] for r in repeated.collect()}
+    return {members for sid, members in enumerate(sets) if sid not in bad}
+
+
+def key_candidates(df: DataFrame, table_name: str, max_size: int = 3) -> DataFrame:
+    """Minimal unique column sets of up to ``max_size`` columns, level by level.
+
+    Work is on distinct rows; a set is tried only when none of its subsets is
+    unique.  The per-level result (a list of set ids) is read to the driver to
+    plan the next level."""
+    from itertools import combinations
+
+    spark = df.sparkSession
+    distinct_rows = df.distinct()
+    cols = df.columns
+    found: list[tuple[int, ...]] = []
+    for size in range(1, max_size + 1):
+        cands = [s for s in combinations(range(len(cols)), size)
+                 if not any(set(u) <= set(s) for u in found)]
+        found.extend(sorted(unique_sets(distinct_rows, cands)))
+    rows = [(table_name, [cols[i] for i in s], len(s)) for s in found]
+    return spark.createDataFrame(rows, "table_name string, columns array<string>, size int")
