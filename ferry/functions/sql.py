@@ -20,7 +20,7 @@ def quote_text(c: Column) -> Column:
 def literal(c: Column, dtype: T.DataType) -> Column:
     """SQL literal text of a typed column."""
     if isinstance(dtype, T.BooleanType):
-        text = F.when(c, F.lit("1")).otherwise(F.lit("0"))
+        text = F.when(c, F.lit("1")).when(~c, F.lit("0"))
     elif isinstance(dtype, (T.IntegralType, T.DecimalType)):
         text = c.cast("string")
     elif isinstance(dtype, (T.FloatType, T.DoubleType)):

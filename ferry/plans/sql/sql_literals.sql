@@ -11,7 +11,7 @@ SELECT CUST_ID,
            coalesce('''' || replace(replace(PINCODE, '\', '\\'), '''', '''''') || '''', 'NULL'),
            coalesce(CAST(CREDIT_LIM AS VARCHAR), 'NULL'),
            coalesce('''' || strftime(OPENED, '%Y-%m-%d') || '''', 'NULL'),
-           coalesce(CASE WHEN ACTIVE THEN '1' ELSE '0' END, 'NULL'),
+           coalesce(CASE WHEN ACTIVE THEN '1' WHEN NOT ACTIVE THEN '0' END, 'NULL'),
            coalesce('''' || replace(replace(NOTES, '\', '\\'), '''', '''''') || '''', 'NULL')
        ) || ')' AS row_sql
 FROM stg_customers
