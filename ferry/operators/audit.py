@@ -153,13 +153,9 @@ def parse_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def to_timestamp_text(c) -> "F.Column":
-    """ISO text (with or without fraction, 'T' or space) as timestamp_ntz; NULL if unreadable."""
-    return F.coalesce(
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")),
-    ).cast("timestamp_ntz")
+    """ISO date-time text (any fraction length, 'T' or space) as timestamp_ntz;
+    NULL when absent or unreadable."""
+    return c.try_cast("timestamp_ntz")
 
 
 def load_stats(valid: DataFrame) -> DataFrame:
