@@ -29,6 +29,11 @@ GOOD_NOTE = "Structure looks good."
 EMPTY_NOTE = "Table is empty."
 
 
+def _fmt(note: str, spec: str) -> str:
+    """A note as a format string: literal '%' escaped, the placeholder as ``spec``."""
+    return note.replace("%", "%%").replace("{}", spec)
+
+
 def _kind(dtype: T.DataType) -> str:
     if isinstance(dtype, (T.StringType, T.DateType)):
         return "text"
@@ -129,9 +134,9 @@ def nds_scores(stats: DataFrame) -> DataFrame:
         + F.when(wide, POINTS_WIDE).otherwise(0),
     )
     notes = F.array_compact(F.array(
-        F.when(n_red > 0, F.format_string(REDUNDANT_NOTE.replace("{}", "%s"), F.array_join("redundant_columns", ", "))),
-        F.when(F.col("sparse"), F.format_string(SPARSE_NOTE.replace("{}", "%d"), F.col("null_pct"))),
-        F.when(wide, F.format_string(WIDE_NOTE.replace("{}", "%d"), F.col("columns"))),
+        F.when(n_red > 0, F.format_string(_fmt(REDUNDANT_NOTE, "%s"), F.array_join("redundant_columns", ", "))),
+        F.when(F.col("sparse"), F.format_string(_fmt(SPARSE_NOTE, "%d"), F.col("null_pct"))),
+        F.when(wide, F.format_string(_fmt(WIDE_NOTE, "%d"), F.col("columns"))),
     ))
     body = F.when(F.size(notes) > 0, F.array_join(notes, " ")).otherwise(F.lit(GOOD_NOTE))
     empty = F.col("rows") == 0
