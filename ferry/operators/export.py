@@ -10,39 +10,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import decode as D
-from ..functions.sql import quote_text
+from ..functions.sql import literal
+from . import landing as L
 from ..sources import dbf
 
 INSERT_BATCH = 200
 
 
-def _field_literal(record: Column, f: Column) -> Column:
-    text = D.clean_text(dbf.field_raw(record, f))
-    t, w, d = f["field_type"], f["width"], f["decimals"]
-    dec = D.decode_decimal(text, w, d).cast("string")
-    dot = F.instr(dec, ".")
-    scaled = F.when(d <= 6, F.substring(dec, F.lit(1), dot + d)).otherwise(
-        F.concat(dec, F.repeat(F.lit("0"), d - 6)))
-    integer = D.decode_integer(text)
-    integer = F.when(w <= 9, integer.try_cast("int").cast("string")).otherwise(integer.cast("string"))
-    value = (
-        F.when((t == "N") & (d == 0), integer)
-        .when(t == "N", scaled)
-        .when(t == "D", quote_text(F.date_format(D.decode_date(text), "yyyy-MM-dd")))
-        .when(t == "L", F.when(D.decode_logical(text), F.lit("1")).when(~D.decode_logical(text), F.lit("0")))
-        .otherwise(quote_text(text))
-    )
-    return F.coalesce(value, F.lit("NULL"))
+def _layouts(hdr: DataFrame) -> DataFrame:
+    """Each file's named fields and a layout id (hash of names, letters, widths)."""
+    named = F.filter("fields", lambda f: f["field_name"].isNotNull())
+    shape = F.transform(named, lambda f: F.struct(f["field_name"], f["field_type"], f["width"], f["decimals"]))
+    return hdr.withColumns({"_named": named, "_layout": F.sha2(F.to_json(shape), 256)})
 
 
 def statements(files: DataFrame, batch: int = INSERT_BATCH) -> DataFrame:
-    """One row per statement: path, stmt_no (0 = CREATE TABLE), text."""
-    hdr = dbf.headers(files)
-    named = F.filter("fields", lambda f: f["field_name"].isNotNull())
-    cols = F.array_join(F.transform(named, lambda f: F.concat(F.lit("`"), f["field_name"], F.lit("`"))), ", ")
-    defs = F.array_join(F.transform(named, lambda f: F.concat(
+    """One row per statement: path, stmt_no (0 = CREATE TABLE), text.
+
+    Files are grouped by layout; the distinct layouts (a handful of small
+    descriptor lists, not data) are read to the driver so that every layout's
+    values are decoded and rendered by static, code-generated expressions."""
+    hdr = _layouts(dbf.headers(files))
+    cols = F.array_join(F.transform("_named", lambda f: F.concat(F.lit("`"), f["field_name"], F.lit("`"))), ", ")
+    defs = F.array_join(F.transform("_named", lambda f: F.concat(
         F.lit("  `"), f["field_name"], F.lit("` "), D.sql_type(f["field_type"], f["width"], f["decimals"]),
         F.lit(" NULL"))), ",\n")
     ddl = hdr.select(
@@ -50,13 +43,22 @@ def statements(files: DataFrame, batch: int = INSERT_BATCH) -> DataFrame:
         F.concat(F.lit("CREATE TABLE IF NOT EXISTS `"), F.col("table_name"), F.lit("` (\n"), defs,
                  F.lit("\n);\n")).alias("text"),
     )
-    live = dbf.records(hdr.withColumns({"_named": named, "_cols": cols}), extra=["_named", "_cols"]).filter(
-        ~F.col("deleted"))
-    rows = live.select(
-        "path", "table_name", "recno", "_cols",
-        F.concat(F.lit("("), F.array_join(F.transform("_named", lambda f: _field_literal(F.col("record"), f)), ", "),
-                 F.lit(")")).alias("tuple"),
-    )
+    parts = []
+    for layout in hdr.select("_layout", "_named").dropDuplicates(["_layout"]).collect():
+        fields = [f for f in layout["_named"]]
+        spec = tuple((f["field_name"], L.spark_type_name(f["field_type"], f["width"], f["decimals"])) for f in fields)
+        typed = L.decode_records(hdr.filter(F.col("_layout") == layout["_layout"]), spec)
+        names = ", ".join(f"`{n}`" for n, _ in spec)
+        row = F.concat(F.lit("("), F.concat_ws(", ", *[literal(F.col(n), T._parse_datatype_string(t))
+                                                       for n, t in spec]), F.lit(")"))
+        parts.append(typed.select(F.col("_path").alias("path"), F.col("_recno").alias("recno"),
+                                  F.lit(names).alias("_cols"), row.alias("tuple")))
+    if not parts:
+        return ddl
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    rows = rows.withColumn("table_name", dbf.table_name_of(F.substring_index("path", "/", -1)))
     idx = F.row_number().over(Window.partitionBy("path").orderBy("recno")) - 1
     numbered = rows.withColumn("stmt_no", (F.floor(idx / batch) + 1).cast("int"))
     grouped = numbered.groupBy("path", "stmt_no").agg(

@@ -175,13 +175,48 @@ def record_count(files: DataFrame) -> DataFrame:
     return headers(files).select("path", "table_name", "declared_count")
 
 
-def _record_numbers(full: Column) -> Column:
-    return F.when(full > 0, F.sequence(F.lit(0).cast("bigint"), full - 1)).otherwise(
+# Records are cut out in two steps: each file into chunks of about this many
+# bytes, then each chunk into records.  Chunks are hash-partitioned on (path,
+# chunk) so that a large file is decoded by many tasks, and no row past the
+# first step carries more than one chunk.
+CHUNK_BYTES = 256 * 1024
+
+
+def _range(n: Column) -> Column:
+    return F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), n - 1)).otherwise(
         F.array().cast("array<bigint>")
     )
 
 
-def records(hdr: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def chunks(hdr: DataFrame, extra: list[str] | None = None, spread: bool = True) -> DataFrame:
+    """Split parsed files into chunks of whole records.
+
+    Columns: path, table_name, modification_time, record_len, first (record
+    number of the chunk's first record), n (records in the chunk), bytes, plus
+    ``extra``.  With ``spread`` the chunks are hash-partitioned on (path, first).
+    """
+    extra = extra or []
+    full, h, r = F.col("full_records"), F.col("header_len").cast("bigint"), F.col("record_len").cast("bigint")
+    per_chunk = F.greatest(F.lit(1).cast("bigint"), F.floor(F.lit(CHUNK_BYTES) / F.greatest(r, F.lit(1))).cast("bigint"))
+    exploded = hdr.select(
+        "path", "table_name", "modification_time", "record_len", "header_len", "full_records", "content", *extra,
+        per_chunk.alias("_k"),
+        F.explode(_range(F.floor((full + per_chunk - 1) / per_chunk).cast("bigint"))).alias("_c"),
+    )
+    first = F.col("_c") * F.col("_k")
+    n = F.least(F.col("_k"), F.col("full_records") - first)
+    start = (F.col("header_len") + first * F.col("record_len") + 1).cast("int")
+    out = exploded.select(
+        "path", "table_name", "modification_time", "record_len", *extra,
+        first.alias("first"), n.alias("n"),
+        F.col("content").substr(start, (n * F.col("record_len")).cast("int")).alias("bytes"),
+    )
+    if spread:
+        out = out.repartition("path", "first")
+    return out
+
+
+def records(hdr: DataFrame, extra: list[str] | None = None, spread: bool = True) -> DataFrame:
     """Explode parsed files (from :func:`headers`) into their full records.
 
     Columns: path, table_name, modification_time, recno, deleted, record, plus the
@@ -189,14 +224,15 @@ def records(hdr: DataFrame, extra: list[str] | None = None) -> DataFrame:
     are produced; a shorter tail (end marker, cut-off record) is dropped.
     """
     extra = extra or []
-    exploded = hdr.select(
-        "path", "table_name", "modification_time", "header_len", "record_len", "content",
-        *extra, F.explode(_record_numbers(F.col("full_records"))).alias("recno"),
+    parts = chunks(hdr, extra, spread)
+    recs = parts.select(
+        "path", "table_name", "modification_time", "record_len", "first", "bytes", *extra,
+        F.explode(_range(F.col("n"))).alias("_i"),
     )
-    start = F.col("header_len") + F.col("recno") * F.col("record_len") + 1
-    record = F.col("content").substr(start, F.col("record_len"))
-    return exploded.select(
-        "path", "table_name", "modification_time", "recno",
+    start = (F.col("_i") * F.col("record_len") + 1).cast("int")
+    record = F.col("bytes").substr(start, F.col("record_len"))
+    return recs.select(
+        "path", "table_name", "modification_time", (F.col("first") + F.col("_i")).alias("recno"),
         (record.substr(F.lit(1), F.lit(1)) == F.lit(DELETED_FLAG)).alias("deleted"),
         record.alias("record"),
         *extra,

@@ -129,3 +129,17 @@ def test_landing_tables_keep_every_live_record(spark, data_root):
     for spec in L.ALL_SPECS:
         expected = live.filter(F.contains("table_name", F.lit(spec.match))).count()
         assert L.landing_table(spark.read.parquet(f"{data_dir}/landing_files.parquet"), spec).count() == expected
+
+
+def test_sql_dump_text(files):
+    from ferry.operators import export as X
+    got = {(r["path"], r["stmt_no"]): r["text"] for r in X.statements(files, batch=3).collect()}
+    assert got[("/l/a/T1.DBF", 0)] == (
+        "CREATE TABLE IF NOT EXISTS `t1` (\n  `ID` INT NULL,\n  `NAME` VARCHAR(8) NULL,\n"
+        "  `AMT` DECIMAL(8,2) NULL,\n  `DT` DATE NULL,\n  `OK` BOOLEAN NULL,\n  `MEMO` TEXT NULL\n);\n")
+    head = "INSERT INTO `t1` (`ID`, `NAME`, `AMT`, `DT`, `OK`, `MEMO`) VALUES\n  "
+    assert got[("/l/a/T1.DBF", 1)] == head + (
+        "(1, 'AB', 1234.00, '2024-01-15', 1, '0000000042'),\n  (-12, 'CAF', -0.50, NULL, 0, NULL),\n"
+        "  (13, NULL, 0.00, NULL, 1, NULL);\n")
+    assert got[("/l/a/T1.DBF", 2)] == head + "(13, 'x', NULL, NULL, 1, NULL);\n"
+    assert ("/l/b/empty.dbf", 1) not in got and ("/l/b/empty.dbf", 0) in got
