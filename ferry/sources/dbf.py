@@ -150,12 +150,14 @@ def headers(files: DataFrame, keep_content: bool = True) -> DataFrame:
         (F.col("record_len") > 0) & (F.col("length") >= F.col("header_len")),
         F.floor((F.col("length") - F.col("header_len")) / F.col("record_len")),
     ).otherwise(F.lit(0)).cast("bigint")
+    # Descriptors are parsed from the header bytes alone, so that the per-field
+    # reads inside the array functions never touch the whole file.
     out = out.withColumns(
         {
             "full_records": full,
-            "fields": _descriptors(c, F.col("header_len"), F.col("length")),
+            "_head": c.substr(F.lit(1), F.least(F.col("header_len"), F.col("length")).cast("int")),
         }
-    )
+    ).withColumn("fields", _descriptors(F.col("_head"), F.col("header_len"), F.col("length")))
     cols = [
         "path", "table_name", "modification_time", "length", "header_len", "record_len",
         "declared_count", "full_records", "fields",
@@ -212,7 +214,11 @@ def chunks(hdr: DataFrame, extra: list[str] | None = None, spread: bool = True)
         F.col("content").substr(start, (n * F.col("record_len")).cast("int")).alias("bytes"),
     )
     if spread:
-        out = out.repartition("path", "first")
+        # An explicit partition count keeps decoding spread over the cluster's
+        # cores; chunks are CPU-heavy to decode, so they are not coalesced.
+        spark = hdr.sparkSession
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        out = out.repartition(n, "path", "first")
     return out
 
 
