@@ -208,24 +208,25 @@ def functional_dependencies(df: DataFrame, table_name: str) -> DataFrame:
     lhs repeats at least once.
 
     Each row is unpivoted once per lhs column; one grouped aggregation on
-    (lhs, lhs value) finds, per rhs, whether the group holds a single rhs value.
+    (lhs, lhs value) keeps, per rhs, the least and greatest 64-bit hash of the
+    rhs value (NULL hashed as its own value), so the group buffers stay fixed
+    width.  A dependency holds when every group has one hash per rhs; a false
+    "holds" would need a 64-bit hash collision inside one group.
     """
     cols = df.columns
     n = len(cols)
-    lhs_rows = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("lhs"), F.col(c).cast("string").alias("lv"),
-                 *[F.col(r).alias(f"r{j}") for j, r in enumerate(cols)])
-        for i, c in enumerate(cols)
+    hashed = df.select(*[F.col(c).cast("string").alias(f"v{i}") for i, c in enumerate(cols)],
+                       *[F.xxhash64(F.col(c).isNull(), F.col(c)).alias(f"h{i}") for i, c in enumerate(cols)])
+    lhs_rows = hashed.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("lhs"), F.col(f"v{i}").alias("lv"),
+                 *[F.col(f"h{j}").alias(f"r{j}") for j in range(n)])
+        for i in range(n)
     ])))
     aggs = [F.count(F.lit(1)).alias("cnt")]
     for j in range(n):
-        r = F.col(f"r{j}")
-        aggs += [F.count(r).alias(f"c{j}"), F.min(r).alias(f"mn{j}"), F.max(r).alias(f"mx{j}")]
+        aggs += [F.min(f"r{j}").alias(f"mn{j}"), F.max(f"r{j}").alias(f"mx{j}")]
     groups = lhs_rows.groupBy("lhs", "lv").agg(*aggs)
-    single = []
-    for j in range(n):
-        ok = (F.col(f"c{j}") == 0) | ((F.col(f"c{j}") == F.col("cnt")) & (F.col(f"mn{j}") == F.col(f"mx{j}")))
-        single.append(F.bool_and(ok).alias(f"h{j}"))
+    single = [F.bool_and(F.col(f"mn{j}") == F.col(f"mx{j}")).alias(f"h{j}") for j in range(n)]
     per_lhs = groups.groupBy("lhs").agg(
         F.count(F.lit(1)).alias("lhs_distinct"), F.max("cnt").alias("max_cnt"), *single
     )
