@@ -231,16 +231,23 @@ def records(hdr: DataFrame, extra: list[str] | None = None, spread: bool = True)
     """
     extra = extra or []
     parts = chunks(hdr, extra, spread)
+    # The chunk is sliced into an array of its records before the explode, so
+    # that exploded rows carry one record each and never the whole chunk.
+    sliced = F.transform(
+        _range(F.col("n")),
+        lambda i: F.struct(
+            i.alias("i"),
+            F.col("bytes").substr((i * F.col("record_len") + 1).cast("int"), F.col("record_len")).alias("r"),
+        ),
+    )
     recs = parts.select(
-        "path", "table_name", "modification_time", "record_len", "first", "bytes", *extra,
-        F.explode(_range(F.col("n"))).alias("_i"),
+        "path", "table_name", "modification_time", "first", *extra,
+        F.inline(sliced),
     )
-    start = (F.col("_i") * F.col("record_len") + 1).cast("int")
-    record = F.col("bytes").substr(start, F.col("record_len"))
     return recs.select(
-        "path", "table_name", "modification_time", (F.col("first") + F.col("_i")).alias("recno"),
-        (record.substr(F.lit(1), F.lit(1)) == F.lit(DELETED_FLAG)).alias("deleted"),
-        record.alias("record"),
+        "path", "table_name", "modification_time", (F.col("first") + F.col("i")).alias("recno"),
+        (F.col("r").substr(F.lit(1), F.lit(1)) == F.lit(DELETED_FLAG)).alias("deleted"),
+        F.col("r").alias("record"),
         *extra,
     )
 
