@@ -8,13 +8,14 @@ expressions; records are numbered among live ones per file, grouped by statement
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import decode as D
 from ..functions.sql import literal
 from . import landing as L
+from .keys import dense_ids
 from ..sources import dbf
 
 INSERT_BATCH = 200
@@ -59,8 +60,10 @@ def statements(files: DataFrame, batch: int = INSERT_BATCH) -> DataFrame:
     for p in parts[1:]:
         rows = rows.unionByName(p)
     rows = rows.withColumn("table_name", dbf.table_name_of(F.substring_index("path", "/", -1)))
-    idx = F.row_number().over(Window.partitionBy("path").orderBy("recno")) - 1
-    numbered = rows.withColumn("stmt_no", (F.floor(idx / batch) + 1).cast("int"))
+    # Live rows are numbered per file in record order by range partitioning on
+    # (path, recno), so a very large file is numbered by many tasks.
+    numbered = dense_ids(rows, "path", ["recno"], id_col="_live", id_type="bigint").withColumn(
+        "stmt_no", (F.floor((F.col("_live") - 1) / batch) + 1).cast("int"))
     grouped = numbered.groupBy("path", "stmt_no").agg(
         F.first("table_name").alias("table_name"), F.first("_cols").alias("_cols"),
         F.sort_array(F.collect_list(F.struct("recno", "tuple"))).alias("rows"),
