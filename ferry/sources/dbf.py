@@ -182,6 +182,7 @@ def record_count(files: DataFrame) -> DataFrame:
 # chunk) so that a large file is decoded by many tasks, and no row past the
 # first step carries more than one chunk.
 CHUNK_BYTES = 256 * 1024
+GROUP_RECORDS = 32
 
 
 def _range(n: Column) -> Column:
@@ -231,23 +232,33 @@ def records(hdr: DataFrame, extra: list[str] | None = None, spread: bool = True)
     """
     extra = extra or []
     parts = chunks(hdr, extra, spread)
-    # The chunk is sliced into an array of its records before the explode, so
-    # that exploded rows carry one record each and never the whole chunk.
-    sliced = F.transform(
-        _range(F.col("n")),
-        lambda i: F.struct(
-            i.alias("i"),
-            F.col("bytes").substr((i * F.col("record_len") + 1).cast("int"), F.col("record_len")).alias("r"),
+    # Each chunk is cut into groups of GROUP_RECORDS records by an array
+    # function, then each group into records by an exploded index.  Exploded
+    # rows so carry at most one small group, never the whole chunk, and the
+    # per-element array function runs only once per group.
+    r = F.col("record_len")
+    groups = F.transform(
+        _range(F.floor((F.col("n") + GROUP_RECORDS - 1) / GROUP_RECORDS).cast("bigint")),
+        lambda g: F.struct(
+            (g * GROUP_RECORDS).alias("g0"),
+            F.least(F.lit(GROUP_RECORDS).cast("bigint"), F.col("n") - g * GROUP_RECORDS).alias("gn"),
+            F.col("bytes").substr((g * GROUP_RECORDS * r + 1).cast("int"),
+                                  (F.lit(GROUP_RECORDS) * r).cast("int")).alias("gb"),
         ),
     )
-    recs = parts.select(
-        "path", "table_name", "modification_time", "first", *extra,
-        F.inline(sliced),
+    grouped = parts.select(
+        "path", "table_name", "modification_time", "record_len", "first", *extra, F.inline(groups),
     )
+    recs = grouped.select(
+        "path", "table_name", "modification_time", "record_len", "first", "g0", "gb", *extra,
+        F.explode(_range(F.col("gn"))).alias("_i"),
+    )
+    record = F.col("gb").substr((F.col("_i") * r + 1).cast("int"), r)
     return recs.select(
-        "path", "table_name", "modification_time", (F.col("first") + F.col("i")).alias("recno"),
-        (F.col("r").substr(F.lit(1), F.lit(1)) == F.lit(DELETED_FLAG)).alias("deleted"),
-        F.col("r").alias("record"),
+        "path", "table_name", "modification_time",
+        (F.col("first") + F.col("g0") + F.col("_i")).alias("recno"),
+        (record.substr(F.lit(1), F.lit(1)) == F.lit(DELETED_FLAG)).alias("deleted"),
+        record.alias("record"),
         *extra,
     )
 

@@ -143,3 +143,20 @@ def test_sql_dump_text(files):
         "  (13, NULL, 0.00, NULL, 1, NULL);\n")
     assert got[("/l/a/T1.DBF", 2)] == head + "(13, 'x', NULL, NULL, 1, NULL);\n"
     assert ("/l/b/empty.dbf", 1) not in got and ("/l/b/empty.dbf", 0) in got
+
+
+def test_scan_is_the_same_across_chunk_and_group_sizes(spark, data_root, monkeypatch):
+    # Tiny chunks and groups make every file span many chunks, most ending in a
+    # partial group, so record numbering across both cuts is exercised.
+    files = spark.read.parquet(f"{data_root}/sf0.001/landing_files.parquet")
+    expected = set()
+    for row in files.collect():
+        path, content = row["path"], bytes(row["content"])
+        if path.lower().endswith(".dbf") and len(content) >= 32:
+            expected |= {(path, recno, deleted) for recno, deleted, _, _ in M.records(content)}
+    for chunk_bytes, group_records in ((1000, 3), (4096, 1), (333, 7)):
+        monkeypatch.setattr(dbf, "CHUNK_BYTES", chunk_bytes)
+        monkeypatch.setattr(dbf, "GROUP_RECORDS", group_records)
+        got = [(r["path"], r["recno"], r["deleted"]) for r in dbf.scan(files).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == expected
