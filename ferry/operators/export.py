@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..functions import decode as D
 from ..functions.sql import literal
 from . import landing as L
-from .keys import dense_ids
+from .keys import ordinal_positions
 from ..sources import dbf
 
 INSERT_BATCH = 200
@@ -60,9 +60,9 @@ def statements(files: DataFrame, batch: int = INSERT_BATCH) -> DataFrame:
     for p in parts[1:]:
         rows = rows.unionByName(p)
     rows = rows.withColumn("table_name", dbf.table_name_of(F.substring_index("path", "/", -1)))
-    # Live rows are numbered per file in record order by range partitioning on
-    # (path, recno), so a very large file is numbered by many tasks.
-    numbered = dense_ids(rows, "path", ["recno"], id_col="_live", id_type="bigint").withColumn(
+    # Live rows are numbered per file in record order from per-bucket counts, so
+    # a very large file is numbered by many tasks.
+    numbered = ordinal_positions(rows, "path", "recno", pos_col="_live").withColumn(
         "stmt_no", (F.floor((F.col("_live") - 1) / batch) + 1).cast("int"))
     grouped = numbered.groupBy("path", "stmt_no").agg(
         F.first("table_name").alias("table_name"), F.first("_cols").alias("_cols"),

@@ -150,14 +150,12 @@ def headers(files: DataFrame, keep_content: bool = True) -> DataFrame:
         (F.col("record_len") > 0) & (F.col("length") >= F.col("header_len")),
         F.floor((F.col("length") - F.col("header_len")) / F.col("record_len")),
     ).otherwise(F.lit(0)).cast("bigint")
-    # Descriptors are parsed from the header bytes alone, so that the per-field
-    # reads inside the array functions never touch the whole file.
-    out = out.withColumns(
-        {
-            "full_records": full,
-            "_head": c.substr(F.lit(1), F.least(F.col("header_len"), F.col("length")).cast("int")),
-        }
-    ).withColumn("fields", _descriptors(F.col("_head"), F.col("header_len"), F.col("length")))
+    # Descriptors are parsed from the header bytes alone.  The header is cut out
+    # below a one-row explode, which the optimizer cannot fold into the array
+    # functions above it, so their per-byte reads never copy the whole file.
+    head = c.substr(F.lit(1), F.least(F.col("header_len"), F.col("length")).cast("int"))
+    out = out.select(*out.columns, full.alias("full_records"), F.explode(F.array(head)).alias("_head"))
+    out = out.withColumn("fields", _descriptors(F.col("_head"), F.col("header_len"), F.col("length")))
     cols = [
         "path", "table_name", "modification_time", "length", "header_len", "record_len",
         "declared_count", "full_records", "fields",
