@@ -178,8 +178,11 @@ def record_count(files: DataFrame) -> DataFrame:
 # Records are cut out in two steps: each file into chunks of about this many
 # bytes, then each chunk into records.  Chunks are hash-partitioned on (path,
 # chunk) so that a large file is decoded by many tasks, and no row past the
-# first step carries more than one chunk.
-CHUNK_BYTES = 256 * 1024
+# first step carries more than one chunk.  Each chunk is then cut into groups
+# of GROUP_RECORDS records by an array function that reads the chunk once per
+# group, so that work grows with the square of the chunk size; 64 KiB keeps it
+# small while a file still yields few chunk rows.
+CHUNK_BYTES = 64 * 1024
 GROUP_RECORDS = 32
 
 
