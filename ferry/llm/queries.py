@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from ..sources.tables import read_table
 from .decontamination import benchmark_hits
+from .jaccard_join import near_copies
 from .license_notices import scan_licenses
 from .quality_ranking import CUT_SCORE, score_quality, train_quality
 from .samples import held_out
@@ -87,3 +88,8 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "token-store")
     write_store(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), folder)
     return read_store(spark, folder)
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of every document (five-word shingles, similarity 0.8), with its links."""
+    return near_copies(read_table(spark, data_dir, "documents"))
