@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
@@ -16,6 +16,7 @@ from ..sources.tables import read_table
 from .decontamination import benchmark_hits
 from .jaccard_join import near_copies
 from .license_notices import scan_licenses
+from .personal_data import KINDS, find_personal_data
 from .quality_ranking import CUT_SCORE, score_quality, train_quality
 from .samples import held_out
 from .shuffle_shards import assign_shards
@@ -93,3 +94,14 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies of every document (five-word shingles, similarity 0.8), with its links."""
     return near_copies(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and credentials in every document, as spans written kind:start:end."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def written(kinds: list[str]) -> Column:
+        return F.array_join(F.concat(*[F.transform(k, lambda s: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in kinds]), ",")
+
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:4]],
+                        F.sha2(written(KINDS[:4]), 256).alias("base_sha256"), written(KINDS).alias("spans"))
