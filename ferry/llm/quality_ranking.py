@@ -74,7 +74,8 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs_for_each: int
     The cut is the quantile of the sample's scores that rejects its share of poor documents, halfway
     between its two neighbours.  With one label only, all documents score ``CUT_SCORE``.
     """
-    centre, scale = (features.mean(0), features.std(0) + 1e-6) if len(features) else (np.zeros(1), np.ones(1))
+    n_features = features.shape[1]
+    centre, scale = (features.mean(0), features.std(0) + 1e-6) if len(features) else (np.zeros(n_features), np.ones(n_features))
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(better) or not len(worse):
         return QualityModel(centre, scale, np.zeros(len(centre)), 0.0)
@@ -105,7 +106,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_of_a_label: int = 500
                 yield pa.record_batch({"label": part.column("label"), "features": pa.array(list(rows), pa.list_(pa.float64()))})
 
     found = sample.select("label", "text").mapInArrow(features, "label int, features array<double>").toArrow()
-    x = np.array(found.column("features").to_pylist(), float).reshape(len(found), -1)
+    x = np.array(found.column("features").to_pylist(), float).reshape(len(found), text_features(pa.array([""])).shape[1])
     order = np.lexsort(x.T) if len(x) else []
     return fit_preferences(x[order], np.asarray(found.column("label"))[order] == 1)
 
