@@ -142,7 +142,7 @@ def parse_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     not a JSON object.
     """
     body = F.col("body")
-    is_object = F.try_parse_json(body).isNotNull() & F.startswith(F.ltrim(body), F.lit("{"))
+    is_object = F.try_parse_json(body).isNotNull() & body.rlike(r"^\s*\{")
     marked = reports.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
     valid = marked.filter("_ok").select(
         "report_id", "report_path", "saved_at",

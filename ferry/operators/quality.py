@@ -23,11 +23,6 @@ ISSUE_TYPES = {
     "enum": "INVALID_CHOICE",
 }
 DEFAULT_MSG = "Validation Failed"
-# Rule sets are configuration; a set larger than this is refused rather than
-# turned into an oversized plan.
-MAX_RULES = 5000
-
-
 @dataclass(frozen=True)
 class Rule:
     rule_id: int
@@ -47,11 +42,8 @@ class Rule:
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read a rule table (bounded configuration) into rule objects, by rule_id."""
-    rows = rules.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set has more than {MAX_RULES} rules")
     out = []
-    for r in rows:
+    for r in rules.orderBy("rule_id").collect():
         vals = r["allowed_values"]
         out.append(
             Rule(
@@ -154,6 +146,11 @@ def violation(rule: Rule, df: DataFrame) -> Column:
             return c.isNull() | (c == F.lit(""))
         return c.isNull()
     if rtype == "range":
+        # Text counts where it reads as a number; dates and flags have no numeric range.
+        if isinstance(dtype, T.StringType):
+            c, dtype = c.try_cast("double"), T.DoubleType()
+        elif not isinstance(dtype, T.NumericType):
+            return F.lit(False)
         cond = F.lit(False)
         if rule.min_value is not None:
             cond = cond | (c < _bound(rule.min_value, dtype))

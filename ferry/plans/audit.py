@@ -27,7 +27,7 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     an issue table keyed by report."""
     log = A.audit_log(_valid(spark, data_dir, quarantine=True))
     folder = run_folder(spark, "audit-log")
-    log.write.mode("append").partitionBy("report_id").parquet(f"{folder}/issues")
+    log.write.mode("append").parquet(f"{folder}/issues")
     return spark.read.parquet(f"{folder}/issues").select(
         "report_id", "seq", "table_name", "issue_type", "details", "n")
 

@@ -74,7 +74,7 @@ def migration_run(spark: SparkSession, data_dir: str) -> DataFrame:
         NP.rebuild(spark, loaded, f"{root}/normalized", audit, run_id)
         audit.save_report(run_id, started)
     except Exception as exc:
-        audit.append_errors(run_id, spark.createDataFrame([("MAIN_CRASH", str(exc)[:2000])],
+        audit.append_errors(run_id, spark.createDataFrame([("MAIN_CRASH", str(exc))],
                                                           "context string, error string"))
         audit.save_report(run_id, started)
         raise

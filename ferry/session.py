@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         if not current:
             current = tempfile.mkdtemp(prefix="ferry-ckpt-")
         sc.setCheckpointDir(current)
