@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +70,9 @@ class WordTokenizer:
 
     def _learn(self, new: set[str], parts: list[str], plain: bool) -> None:
         if len(self.ids) + len(new) > MOST_CACHED:
-            self.ids.clear()
-            new = set(parts)
+            # Frequent words are met early: keep those.
+            self.ids = dict(islice(self.ids.items(), MOST_CACHED // 2))
+            new = set(parts) - self.ids.keys()
         words = list(new)
         if plain:  # one token with a word end for each
             ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
