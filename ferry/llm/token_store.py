@@ -65,14 +65,14 @@ class WordTokenizer:
         try:
             return b"".join(map(self.ids.__getitem__, parts))
         except KeyError:
-            self._learn(set(parts) - self.ids.keys(), parts, plain)
+            self._learn({w for w in parts if w not in self.ids}, parts, plain)
             return b"".join(map(self.ids.__getitem__, parts))
 
     def _learn(self, new: set[str], parts: list[str], plain: bool) -> None:
         if len(self.ids) + len(new) > MOST_CACHED:
             # Frequent words are met early: keep those.
             self.ids = dict(islice(self.ids.items(), MOST_CACHED // 2))
-            new = set(parts) - self.ids.keys()
+            new = {w for w in parts if w not in self.ids}
         words = list(new)
         if plain:  # one token with a word end for each
             ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
