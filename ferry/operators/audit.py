@@ -18,15 +18,17 @@ from pyspark.sql import types as T
 
 ISSUE_COLUMNS = "table string, type string, details string, rule_id bigint, n bigint"
 
+TABLE_STATS = T.MapType(T.StringType(), T.StructType([
+    T.StructField("rows", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("timestamp", T.StringType()),
+]))
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("start_time", T.StringType()),
     T.StructField("end_time", T.StringType()),
-    T.StructField("migration_stats", T.MapType(T.StringType(), T.StructType([
-        T.StructField("rows", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-    ]))),
-    T.StructField("normalization_stats", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("migration_stats", TABLE_STATS),
+    T.StructField("normalization_stats", TABLE_STATS),
     T.StructField("errors", T.ArrayType(T.StructType([
         T.StructField("context", T.StringType()),
         T.StructField("error", T.StringType()),
@@ -125,8 +127,8 @@ class AuditStore:
             .crossJoin(stats).crossJoin(F.broadcast(errs)).crossJoin(F.broadcast(iss))
             .select(
                 "start_time", "end_time",
-                F.coalesce("migration_stats", F.create_map().cast(REPORT_SCHEMA["migration_stats"].dataType)).alias("migration_stats"),
-                F.create_map().cast("map<string,string>").alias("normalization_stats"),
+                F.coalesce("migration_stats", F.create_map().cast(TABLE_STATS)).alias("migration_stats"),
+                F.create_map().cast(TABLE_STATS).alias("normalization_stats"),
                 "errors", "data_quality_issues",
             )
         )
@@ -158,14 +160,23 @@ def to_timestamp_text(c) -> "F.Column":
     return c.try_cast("timestamp_ntz")
 
 
-def load_stats(valid: DataFrame) -> DataFrame:
-    """One row per migration_stats entry of each valid report."""
-    return valid.select("report_id", F.explode("doc.migration_stats").alias("table_name", "s")).select(
+def _table_stats(valid: DataFrame, entry: str) -> DataFrame:
+    return valid.select("report_id", F.explode(f"doc.{entry}").alias("table_name", "s")).select(
         "report_id", "table_name", F.col("s.rows").alias("rows"), F.col("s.status").alias("status"),
         to_timestamp_text(F.col("s.timestamp")).alias("logged_at"),
     )
 
 
+def load_stats(valid: DataFrame) -> DataFrame:
+    """One row per migration_stats entry of each valid report."""
+    return _table_stats(valid, "migration_stats")
+
+
+def normalization_stats(valid: DataFrame) -> DataFrame:
+    """One row per normalized table that each valid report names."""
+    return _table_stats(valid, "normalization_stats")
+
+
 # Patterns that carry the count inside an issue's details text.
 SCORE_PATTERN = r"^Score: (\d+)/100"
 ROWS_PATTERN = r"\((\d+) rows\)$"

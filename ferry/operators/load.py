@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.decode import clean_text, decode_integer
+from ..functions.decode import clean_text, decode_field, decode_integer
 from ..sources import dbf
 from .landing import LINEAGE, key_column_expr
 
@@ -124,6 +124,33 @@ def key_enforcement(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return summary, rejected
 
 
+def rejected_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rejected, failed): live records without a key, and tables that cannot load.
+
+    Rejected records carry path, recno, table_name, key_column, the raw record and the
+    cleaned text of each named field.  One unreadable file, or one without the key field,
+    fails its whole table; failed tables (table_name, reason) reject nothing.
+    """
+    status = key_status(files)
+    known = status.select("path", "key_column", F.col("_key").isNotNull().alias("has_key"))
+    fault = F.when(F.col("has_key").isNull(), "unreadable file").when(
+        F.col("key_column").isNotNull() & ~F.col("has_key"), F.format_string("key column %s missing", "key_column"))
+    failed = dbf.catalog(files).select("path", "table_name").join(known, "path", "left").groupBy("table_name").agg(
+        F.max(fault).alias("reason")).filter(F.col("reason").isNotNull())
+
+    key, record = F.col("_key"), F.col("record")
+    value = decode_field(clean_text(dbf.field_raw(record, key)), key["field_type"], key["width"], key["decimals"], "bigint")
+    named = F.filter("fields", lambda f: f["field_name"].isNotNull())
+    rejected = (
+        dbf.records(status, extra=["fields", "key_column", "_key"])
+        .filter(~F.col("deleted") & key.isNotNull() & value.isNull())
+        .join(failed, "table_name", "left_anti")
+        .select("path", "recno", "table_name", "key_column", "record",
+                F.transform(named, lambda f: clean_text(dbf.field_raw(record, f))).alias("texts"))
+    )
+    return rejected, failed
+
+
 def change_stats(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """What merging ``source`` into ``target`` does: one row with rows_read,
     source_keys, inserted, updated, unchanged and target_only."""

@@ -10,8 +10,8 @@ from ..session import run_folder
 from ..sources.tables import read_table
 
 
-def _valid(spark: SparkSession, data_dir: str, quarantine: bool = False) -> DataFrame:
-    valid, bad = A.parse_reports(read_table(spark, data_dir, "run_reports"))
+def _valid(spark: SparkSession, data_dir: str, quarantine: bool = False, table: str = "run_reports") -> DataFrame:
+    valid, bad = A.parse_reports(read_table(spark, data_dir, table))
     if quarantine:
         bad.write.mode("overwrite").parquet(f"{run_folder(spark, 'report-quarantine')}/bodies")
     return valid
@@ -22,6 +22,11 @@ def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.load_stats(_valid(spark, data_dir, quarantine=True))
 
 
+def normalization_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the normalized tables in every run that rebuilt them; bad bodies quarantined."""
+    return A.normalization_stats(_valid(spark, data_dir, quarantine=True, table="refresh_reports"))
+
+
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data-quality issue of every valid report with its count, appended to
     an issue table keyed by report."""

@@ -47,3 +47,12 @@ def test_counts_and_scores(spark):
     assert (s["tables"], s["rows_read"], s["errors"], s["issues"], s["status"]) == (1, 5, 1, 4, "COMPLETED WITH ERRORS")
     st = A.load_stats(valid).first()
     assert st["logged_at"] == dt.datetime(2026, 2, 4, 6, 19, 7, 500000)
+
+
+def test_normalization_stats_list_the_tables_of_each_run(spark):
+    body = GOOD | {"normalization_stats": {"cities": {"rows": 4, "status": "OK", "timestamp": "2026-02-04T06:20:00"},
+                                           "orders_norm": {"rows": 9, "status": "OK"}}}
+    reports = _reports(spark).limit(0).union(spark.createDataFrame(
+        [(7, "/r/7.json", dt.datetime(2026, 2, 4), "\n" + json.dumps(body) + "\n")], _reports(spark).schema))
+    got = {tuple(r) for r in A.normalization_stats(A.parse_reports(reports)[0]).collect()}
+    assert got == {(7, "cities", 4, "OK", dt.datetime(2026, 2, 4, 6, 20)), (7, "orders_norm", 9, "OK", None)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ferry.operators import load as LD
 from tests.compare import same_rows, spark_rows
+from tests.dbf_model import make_dbf
 
 TARGET = "K bigint, V string"
 SOURCE = "K bigint, V string, _modified timestamp_ntz, _path string, _recno bigint"
@@ -52,3 +53,22 @@ def test_change_stats(spark):
     r = LD.change_stats(source, target, "K").first()
     assert (r["rows_read"], r["source_keys"], r["inserted"], r["updated"], r["unchanged"], r["target_only"]) == \
         (3, 3, 1, 1, 1, 1)
+
+
+def test_rejected_records_skip_failed_tables(spark):
+    # Made-up export files: one record without a key, one table with a file lacking the key field,
+    # one with an unreadable file.
+    key, name = ("CUST_ID", "N", 5, 0), ("NAME", "C", 4, 0)
+    blobs = {
+        "/a/customers.dbf": make_dbf([name, key], [["Ann", "1"], ["Bob", ""], ["", ""]], deleted={2}),
+        "/a/products.dbf": make_dbf([("PROD_ID", "N", 5, 0)], [[""]]), "/b/products.dbf": make_dbf([name], [["x"]]),
+        "/a/orders.dbf": make_dbf([("ORDER_ID", "N", 5, 0)], [[""]]), "/b/orders.dbf": b"short",
+        "/a/stockmov.dbf": make_dbf([name], [[""]]),
+    }
+    files = spark.createDataFrame([(p, T0, len(b), bytearray(b)) for p, b in blobs.items()],
+                                  "path string, modification_time timestamp_ntz, length bigint, content binary")
+    rejected, failed = LD.rejected_records(files)
+    (row,) = rejected.collect()
+    assert (row["path"], row["recno"], row["key_column"], row["texts"]) == ("/a/customers.dbf", 1, "CUST_ID", ["Bob", None])
+    assert bytes(row["record"]) == b" Bob      "
+    assert dict(spark_rows(failed)) == {"products": "key column PROD_ID missing", "orders": "unreadable file"}
