@@ -130,11 +130,12 @@ def _descriptor_for(name: str):
 
 
 def decode_records(hdr: DataFrame, columns: tuple[tuple[str, str], ...],
-                   keep_deleted: bool = False) -> DataFrame:
+                   keep_deleted: bool = False, keep_text: tuple[str, ...] = ()) -> DataFrame:
     """Decode the records of parsed files (:func:`dbf.headers`) into typed columns.
 
     Output: _path, _recno, _modified, the typed columns and, with ``keep_deleted``,
-    the ``_deleted`` flag (otherwise deleted records are dropped).
+    the ``_deleted`` flag (otherwise deleted records are dropped).  Columns named in
+    ``keep_text`` also give their cleaned text, as ``_text_<name>``.
     """
     slots = {f"_d{i}": _descriptor_for(name) for i, (name, _) in enumerate(columns)}
     with_desc = hdr.withColumns(slots)
@@ -167,15 +168,21 @@ def decode_records(hdr: DataFrame, columns: tuple[tuple[str, str], ...],
         value = decode_field(F.col(f"_t{i}"), F.col(f"_y{i}"), F.col(f"_w{i}"), F.col(f"_s{i}"),
                              typ, number)
         out.append(F.when(F.col(f"_y{i}").isNotNull(), value).cast(typ).alias(name))
+        if name in keep_text:
+            out.append(F.col(f"_t{i}").alias(f"_text_{name}"))
     if keep_deleted:
         out.append(F.col("_deleted"))
     return staged.select(*out)
 
 
+def table_headers(files: DataFrame, spec: TableSpec) -> DataFrame:
+    """Parsed headers of every readable file whose table name contains ``spec.match``."""
+    return dbf.headers(files).filter(F.contains("table_name", F.lit(spec.match)))
+
+
 def landing_table(files: DataFrame, spec: TableSpec, keep_deleted: bool = False) -> DataFrame:
     """Typed rows of every readable file whose table name contains ``spec.match``."""
-    hdr = dbf.headers(files).filter(F.contains("table_name", F.lit(spec.match)))
-    return decode_records(hdr, spec.columns, keep_deleted=keep_deleted)
+    return decode_records(table_headers(files, spec), spec.columns, keep_deleted=keep_deleted)
 
 
 def file_columns(files: DataFrame) -> DataFrame:
@@ -234,8 +241,9 @@ def spec_for_table(table_name: str, layout: list[tuple[str, str, str]] | None) -
     """The preset of a landing table, or one derived from its first file's layout."""
     if table_name in PRESETS:
         return PRESETS[table_name]
-    cols = tuple((n, t) for n, t, _ in (layout or []))
-    return TableSpec(table_name, table_name, key_for(table_name), cols)
+    key = key_for(table_name)
+    cols = tuple((key if key and n.upper() == key else n, t) for n, t, _ in (layout or []))
+    return TableSpec(table_name, table_name, key, cols)
 
 
 def table_rows(files: DataFrame, table_name: str, spec: TableSpec) -> DataFrame:

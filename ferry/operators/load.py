@@ -11,8 +11,6 @@ of duplicating its rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +19,15 @@ from ..sources import dbf
 from .landing import LINEAGE, key_column_expr
 
 SOURCE_ORDER = ("_modified", "_path", "_recno")
+LINEAGE_TYPES = (("_modified", "timestamp_ntz"), ("_path", "string"), ("_recno", "bigint"))
 SOURCE_FILE = "_source_file"
 
 
+def with_null_lineage(df: DataFrame) -> DataFrame:
+    """``df`` with lineage columns for rows that come from no export file."""
+    return df.withColumns({c: F.lit(None).cast(t) for c, t in LINEAGE_TYPES})
+
+
 def latest_per_key(source: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The last source row per non-NULL key in export order (map-side partial
     aggregation, so a key repeated in many files costs one row per task)."""
@@ -50,10 +54,6 @@ def source_file_id(path: Column) -> Column:
     return F.substring(F.sha2(path, 256), 1, 16)
 
 
-def file_id(path: str) -> str:
-    return hashlib.sha256(path.encode("utf-8")).hexdigest()[:16]
-
-
 def append_files(rows: DataFrame, table_path: str, columns: list[str]) -> None:
     """Append typed rows (with ``_path``) to a keyless table, one partition per
     source file, idempotently (dynamic partition overwrite)."""

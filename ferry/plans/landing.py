@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ..functions import decode as D
 from ..operators import landing as L
 from ..sources import dbf
-from ..sources.tables import landing_files
+from ..sources.memo import memo_texts
+from ..sources.tables import landing_files, read_table
 
 
 def dbf_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,3 +192,8 @@ def census(files: DataFrame, preview_rows: int = 5) -> DataFrame:
 def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live record count and a five-row preview of every landing table."""
     return census(landing_files(spark, data_dir))
+
+
+def dbf_memo_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long texts that memo fields of the branch exports point to, from the memo files."""
+    return memo_texts(read_table(spark, data_dir, "branch_files"))

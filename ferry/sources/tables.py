@@ -13,3 +13,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The saved listing of landing-area files (path, modification_time, length, content)."""
     return read_table(spark, folder, "landing_files")
+
+
+def all_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the landing area and of the branch offices as one listing."""
+    return landing_files(spark, folder).unionByName(read_table(spark, folder, "branch_files"))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` as a stream of its files, one per micro-batch.
+
+    The pattern matches the table whether it is one file or a folder of part files.
+    """
+    schema = read_table(spark, folder, name).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

@@ -25,12 +25,13 @@ from pyspark.sql import types as T
 from ..operators import landing as L
 from ..operators import load as LD
 from ..operators.audit import AuditStore
+from ..plans.staging import STAGING
 from ..session import run_folder
 from ..sources import dbf
 from ..sources.store import TableStore
+from ..sources.tables import read_table, stream_table
 
 LEDGER = "_ledger"
-LINEAGE_TYPES = (("_modified", "timestamp_ntz"), ("_path", "string"), ("_recno", "bigint"))
 
 
 def _empty(spark: SparkSession, spec: L.TableSpec) -> DataFrame:
@@ -38,17 +39,13 @@ def _empty(spark: SparkSession, spec: L.TableSpec) -> DataFrame:
     return spark.createDataFrame([], T.StructType(fields))
 
 
-def _with_null_lineage(df: DataFrame) -> DataFrame:
-    return df.withColumns({c: F.lit(None).cast(t) for c, t in LINEAGE_TYPES})
-
-
 def merge_ordered(state: DataFrame, source: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Merge source rows (with lineage) into a state that keeps lineage.
 
     Per key with any source row: the row with the greatest lineage order wins.
     Rows without lineage (the original target) stay only for keys no source
     row carries."""
-    cols = columns + [c for c, _ in LINEAGE_TYPES]
+    cols = columns + [c for c, _ in LD.LINEAGE_TYPES]
     src_state = state.filter(F.col("_path").isNotNull()).select(*cols)
     incoming = source.filter(F.col(key).isNotNull()).select(*cols)
     sourced = src_state.unionByName(incoming)
@@ -109,7 +106,7 @@ class StagingSink:
                 else:
                     target = self.targets.get(spec.staging)
                     target = target.select(*spec.column_names) if target is not None else _empty(spark, spec)
-                    state = _with_null_lineage(target)
+                    state = LD.with_null_lineage(target)
                 merged = merge_ordered(state, rows, key, spec.column_names)
                 self.store.write(spec.staging, merged)
                 self.store.publish()
@@ -142,18 +139,18 @@ class StagingSink:
             "table_name", "files", "rows_read", "rejected", "rows_after")
 
 
-def landing_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every landing file available now as a stream; return the final state."""
-    from ..sources.tables import read_table
-    from ..plans.staging import STAGING
+def run_stream(spark: SparkSession, stream: DataFrame, root: str, targets: dict[str, DataFrame]) -> DataFrame:
+    """Apply every file of ``stream`` available now to the staging tables below ``root``.
 
-    schema = read_table(spark, data_dir, "landing_files").schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "landing_files.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(data_dir))
-    root = run_folder(spark, "landing-stream")
-    targets = {table: read_table(spark, data_dir, table) for table, _ in STAGING.values()}
+    Progress and staging live in ``root``: calling it again continues from there.
+    """
     sink = StagingSink(spark, root, targets)
-    q = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
     return sink.summary()
+
+
+def landing_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landing file available now as a stream; return the final state."""
+    targets = {table: read_table(spark, data_dir, table) for table, _ in STAGING.values()}
+    return run_stream(spark, stream_table(spark, data_dir, "landing_files"), run_folder(spark, "landing-stream"), targets)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.audit import parse_reports
 from ..session import run_folder
+from ..sources.tables import stream_table
 
 RESULT_COLUMNS = ["table_name", "issue_type", "entries", "reports", "last_report_id", "last_details"]
 
@@ -69,10 +70,7 @@ def latest_result(spark: SparkSession, out_path: str) -> DataFrame:
 
 def report_stream_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor over every saved report available now and return its state."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/run_reports.parquet").schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "run_reports.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(data_dir))
     folder = run_folder(spark, "report-monitor")
-    q = start(spark, stream, f"{folder}/state", f"{folder}/checkpoint")
+    q = start(spark, stream_table(spark, data_dir, "run_reports"), f"{folder}/state", f"{folder}/checkpoint")
     q.awaitTermination()
     return latest_result(spark, f"{folder}/state")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from ferry.plans import load as LP
 from ferry.plans.staging import STAGING
 from ferry.sources.store import TableStore
+from ferry.sources.tables import stream_table
 from ferry.streaming import landing_stream, report_stream
 from ferry.operators import audit as A
 from tests.compare import same_rows, spark_rows
+from tests.dbf_model import make_dbf
 
 
 def test_out_of_order_stream_equals_batch_sync(spark, data_root, tmp_path):
@@ -49,3 +52,29 @@ def test_report_monitor_equals_batch(spark, data_root):
     expected = spark_rows(report_stream.monitor(report_stream.per_report_entries(valid)))
     ok, why = same_rows(got, expected)
     assert ok, why
+
+
+def test_monitor_reads_a_table_saved_as_a_folder(spark, data_root, tmp_path):
+    reports = spark.read.parquet(f"{data_root}/sf0.001/run_reports.parquet")
+    reports.repartition(3).write.parquet(str(tmp_path / "run_reports.parquet"))
+    got = spark_rows(report_stream.report_stream_issues(spark, str(tmp_path)))
+    ok, why = same_rows(got, spark_rows(report_stream.report_stream_issues(spark, f"{data_root}/sf0.001")))
+    assert ok and got, why
+
+
+def test_landing_stream_continues_without_applying_files_twice(spark, tmp_path):
+    # Made-up exports; the second file lands after the first run has stopped.
+    def land(name, day, rows):
+        data = make_dbf([("CUST_ID", "N", 5, 0), ("NAME", "C", 5, 0)], rows)
+        spark.createDataFrame([(f"/{name}/customers.dbf", dt.datetime(2026, 1, day), len(data), bytearray(data))],
+                              "path string, modification_time timestamp_ntz, length bigint, content binary").coalesce(1).write.mode(
+            "append").parquet(str(tmp_path / "landing_files.parquet"))
+
+    def run():
+        stream = stream_table(spark, str(tmp_path), "landing_files")
+        return spark_rows(landing_stream.run_stream(spark, stream, str(tmp_path / "state"), {}))
+
+    land("a", 1, [["1", "Ann"], ["2", "Bob"]])
+    assert run() == [("customers", 1, 2, 0, 2)]
+    land("b", 2, [["2", "Rob"], ["3", "Cy"], ["", "none"]])
+    assert run() == run() == [("customers", 2, 5, 1, 3)]
