@@ -79,7 +79,7 @@ def test_clean_text_and_decoders(files):
     assert got[1]["DT"] is None and got[1]["OK"] is False and got[1]["MEMO"] is None
     assert got[3]["ID"] == 13 and got[3]["NAME"] is None and got[3]["AMT"] == decimal.Decimal("0.00")
     assert got[3]["DT"] is None
-    assert got[4]["ID"] == 13 and got[4]["AMT"] is None and got[4]["DT"] is None and got[4]["OK"] is True
+    assert got[4]["ID"] == 13 and got[4]["AMT"] == decimal.Decimal("999999.90") and got[4]["DT"] is None and got[4]["OK"] is True
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -141,7 +141,7 @@ def test_sql_dump_text(files):
     assert got[("/l/a/T1.DBF", 1)] == head + (
         "(1, 'AB', 1234.00, '2024-01-15', 1, '0000000042'),\n  (-12, 'CAF', -0.50, NULL, 0, NULL),\n"
         "  (13, NULL, 0.00, NULL, 1, NULL);\n")
-    assert got[("/l/a/T1.DBF", 2)] == head + "(13, 'x', NULL, NULL, 1, NULL);\n"
+    assert got[("/l/a/T1.DBF", 2)] == head + "(13, 'x', 999999.90, NULL, 1, NULL);\n"
     assert ("/l/b/empty.dbf", 1) not in got and ("/l/b/empty.dbf", 0) in got
 
 
@@ -160,3 +160,17 @@ def test_scan_is_the_same_across_chunk_and_group_sizes(spark, data_root, monkeyp
         got = [(r["path"], r["recno"], r["deleted"]) for r in dbf.scan(files).collect()]
         assert len(got) == len(set(got))
         assert set(got) == expected
+
+
+def test_fields_decode_by_their_own_definition(spark):
+    # Made-up file whose fields differ from the wanted columns in scale, width and type.
+    fields = [("A", "N", 10, 1), ("B", "N", 30, 0), ("C", "N", 6, 2), ("D", "D", 8, 0), ("E", "C", 8, 0), ("F", "N", 5, 1)]
+    rows = [["12.34", "1234567890123456789012345", "0042", "20240229", "17", "2.5"], ["-0.05", "12-", "99999", "20230229", "x", "1,3"]]
+    data = M.make_dbf(fields, rows)
+    files = spark.createDataFrame([("/a/t.dbf", dt.datetime(2026, 1, 1), len(data), bytearray(data))],
+                                  "path string, modification_time timestamp_ntz, length bigint, content binary")
+    wanted = (("a", "decimal(12,2)"), ("B", "decimal(38,0)"), ("C", "string"), ("D", "string"), ("E", "int"), ("F", "bigint"), ("G", "date"))
+    got = [tuple(r)[3:] for r in L.decode_records(dbf.headers(files), wanted).orderBy("_recno").collect()]
+    D = decimal.Decimal
+    assert got == [(D("12.30"), D("1234567890123456789012345"), "42.00", "2024-02-29", 17, 3, None),
+                   (D("-0.10"), D(12), None, None, None, 13, None)]
