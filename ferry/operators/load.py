@@ -96,6 +96,17 @@ def key_values(files: DataFrame) -> DataFrame:
     )
 
 
+def deleted_records(files: DataFrame, staged: DataFrame) -> DataFrame:
+    """Deleted records of keyed tables: is their key in ``staged`` (key_column, key_value),
+    and does a live record of the same table have it?  The files are decoded once for all tables."""
+    keyed = key_values(files).filter(F.col("key_column").isNotNull())
+    held = staged.distinct().withColumn("_held", F.lit(True))
+    live = keyed.filter(~F.col("deleted")).select("table_name", "key_value").distinct().withColumn("_live", F.lit(True))
+    return (keyed.filter("deleted").join(held, ["key_column", "key_value"], "left").join(live, ["table_name", "key_value"], "left")
+            .select("table_name", "path", "recno", "key_value", F.coalesce("_held", F.lit(False)).alias("in_staging"),
+                    F.coalesce("_live", F.lit(False)).alias("live_elsewhere")))
+
+
 def key_enforcement(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(summary, rejected): per table the key check, and the rejected live rows.
 

@@ -72,3 +72,17 @@ def test_rejected_records_skip_failed_tables(spark):
     assert (row["path"], row["recno"], row["key_column"], row["texts"]) == ("/a/customers.dbf", 1, "CUST_ID", ["Bob", None])
     assert bytes(row["record"]) == b" Bob      "
     assert dict(spark_rows(failed)) == {"products": "key column PROD_ID missing", "orders": "unreadable file"}
+
+
+def test_deleted_records_look_in_their_own_table(spark):
+    # Made-up exports: key 1 lives on in another table only, key 2 in the same table.
+    field = [("EMP_ID", "N", 3, 0)]
+    blobs = {"/a/employees.dbf": make_dbf(field, [["1"], ["2"], ["2"], [""]], deleted={0, 1, 3}),
+             "/a/employees_old.dbf": make_dbf(field, [["1"], ["9"]], deleted={1})}
+    files = spark.createDataFrame([(p, T0, len(b), bytearray(b)) for p, b in blobs.items()],
+                                  "path string, modification_time timestamp_ntz, length bigint, content binary")
+    staged = spark.createDataFrame([("EMP_ID", 1), ("CUST_ID", 2), ("EMP_ID", 9), ("EMP_ID", None)], "key_column string, key_value bigint")
+    ok, why = same_rows(spark_rows(LD.deleted_records(files, staged)), [
+        ("employees", "/a/employees.dbf", 0, 1, True, False), ("employees", "/a/employees.dbf", 1, 2, False, True),
+        ("employees", "/a/employees.dbf", 3, None, False, False), ("employees_old", "/a/employees_old.dbf", 1, 9, True, False)])
+    assert ok, why

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from ferry.operators import profile as P
@@ -89,3 +91,21 @@ def test_key_candidates_brute_force(spark):
             if len({tuple(r[i] for i in s) for r in distinct}) == len(distinct):
                 unique.append(s)
     assert got == {tuple("abc"[i] for i in s) for s in unique}
+
+
+def test_suggested_rules_hold_with_their_support(spark, small_dir):
+    from ferry.plans.profile import suggest_rules
+    from ferry.plans.staging import staging_tables
+
+    tables = staging_tables(spark, small_dir)
+    values = {name: df.toPandas() for name, df in tables.items()}
+    rules = suggest_rules(spark, small_dir).collect()
+    assert {r["rule_type"] for r in rules} >= {"range", "regex"}
+    for r in rules:
+        column = [v for v in values[r["table_name"]][r["column_name"]].tolist() if v is not None and v == v]
+        accepts = {
+            "required": lambda v: v != "", "range": lambda v: r["min_value"] <= float(v) <= r["max_value"],
+            "enum": lambda v: v in r["allowed_values"], "regex": lambda v: re.search(r["pattern"], v) is not None,
+        }[r["rule_type"]]
+        assert abs(r["support"] - sum(map(accepts, column)) / len(column)) < 1e-9, r
+        assert r["rule_type"] != "range" or not r["column_name"].endswith("_ID")
