@@ -53,6 +53,11 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(hashes[bounds[i] : bounds[i + 1]]) for i in range(len(texts))]
 
 
+def set_key(shingle_set: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """128 bits that tell a shingle set from all others."""
+    return shingle_set.sum(dtype=_U), mix(shingle_set).sum(dtype=_U)
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """16 bits of each of the smallest permuted hashes; the sets are not empty."""
     flat, starts = np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
@@ -182,7 +187,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, toleranc
                 rows: list[bytes | None] = [None] * len(sets)
                 for i, row in zip(full, signatures([sets[i] for i in full]) if full else ()):
                     rows[i] = row.tobytes()
-                keys = np.array([(s.sum(dtype=_U), mix(s).sum(dtype=_U)) if len(s) else
+                keys = np.array([set_key(s) if len(s) else
                                  np.frombuffer(blake2b(text.as_py().encode(), digest_size=16).digest(), _U)
                                  for s, text in zip(sets, part.column("text"))], _U).view(np.int64)
                 yield pa.record_batch({"id": part.column("id"), "a": keys[:, 0], "b": keys[:, 1], "signature": pa.array(rows, pa.binary())})
@@ -191,8 +196,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, toleranc
     wordless = source.where(F.coalesce(F.length("text"), F.lit(0)) == 0).select(
         "id", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(None).cast("binary").alias("signature"))
     members = prints.unionAll(wordless).checkpoint()
-    sets = members.groupBy("a", "b").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
-    nodes = sets.where("signature is not null and first is not null").select(F.col("first").alias("id"), "signature").checkpoint()
+    # Keys may repeat, so each shingle set gets a number of its own; below, ``id`` is that number.
+    sets = members.groupBy("a", "b").agg(
+        F.min("id").alias("first"), F.count("*").alias("copies"), F.min("signature").alias("signature")).withColumn(
+        "set", F.monotonically_increasing_id()).checkpoint()
+    nodes = sets.where("signature is not null and first is not null").select(F.col("set").alias("id"), "signature")
 
     width = 2 * ROWS
     bands = nodes.select("id", F.posexplode(F.array(*[
@@ -231,12 +239,14 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, toleranc
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
-                yield pa.record_batch({"id": part.column("id"), "content": pa.array(
-                    [s.tobytes() for s in shingle_sets(part.column("text"), size)], pa.binary())})
-
-    wanted = rest.select("unit", F.explode("ids").alias("id"))
-    content = source.join(wanted.select("id").distinct(), "id", "left_semi").mapInArrow(as_sets, "id long, content binary")
-    to_verify = wanted.join(content, "id").select("unit", "id", "content").unionAll(
+                found = shingle_sets(part.column("text"), size)
+                keys = np.array([set_key(s) for s in found], _U).view(np.int64)
+                yield pa.record_batch({"a": keys[:, 0], "b": keys[:, 1], "content": pa.array([s.tobytes() for s in found], pa.binary())})
+
+    wanted = rest.select("unit", F.explode("ids").alias("id")).join(sets.select(F.col("set").alias("id"), "first", "a", "b"), "id")
+    content = source.join(wanted.select(F.col("first").alias("id")).distinct(), "id", "left_semi").mapInArrow(
+        as_sets, "a long, b long, content binary").dropDuplicates(["a", "b"])
+    to_verify = wanted.join(content, ["a", "b"]).select("unit", "id", "content").unionAll(
         rest.select("unit", F.lit(None).cast("long"), F.col("pairs")))
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,10 +269,12 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, toleranc
         verified, "id long, links long, root long").checkpoint()
     classes = components(links.where("id != root").select(F.col("id").alias("node"), "root"))
     counted = links.groupBy("id").agg(F.sum("links").alias("links")).join(classes, F.col("id") == F.col("node"), "left").select(
-        F.col("id").alias("first"), "links", "root")
-    found = sets.drop("signature").join(counted, "first", "left")
+        F.col("id").alias("set"), "links", F.coalesce("root", "id").alias("root"))
+    found = sets.drop("signature").join(counted, "set", "left")
+    smallest = found.where("root is not null").groupBy("root").agg(F.min("first").alias("class_id"))
+    found = found.join(smallest, "root", "left")
     return members.select("id", "a", "b").join(found, ["a", "b"]).select(
-        F.col("id").alias(key), F.coalesce("root", "first").alias("class_id"), "copies",
+        F.col("id").alias(key), F.coalesce("class_id", "first").alias("class_id"), "copies",
         F.coalesce("links", F.lit(0)).cast("long").alias("links"))
 
 

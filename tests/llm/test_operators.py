@@ -86,6 +86,18 @@ def test_near_copies(docs, none):
     assert near_copies(none).count() == 0
 
 
+def test_near_copies_of_repeated_keys(spark):
+    base, other = prose(11, 100), prose(12, 100)
+    near, near_other = (t.rsplit(" ", 2)[0] + " new words" for t in (base, other))
+    repeated = spark.createDataFrame([(1, base), (1, base), (2, near), (3, prose(13, 50))], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["class_id"], r["links"]) for r in near_copies(repeated).collect()) == [
+        (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 3, 0)]
+    assert sorted(r["doc_id"] for r in drop_near_copies(repeated).collect()) == [1, 3]
+    two_texts = spark.createDataFrame([(5, base), (5, other), (6, near), (7, near_other)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["class_id"], r["links"]) for r in near_copies(two_texts).collect()) == [
+        (5, 5, 1), (5, 5, 1), (6, 5, 1), (7, 5, 1)]
+
+
 def test_license_notices(spark, none):
     texts = ["All  rights reserved. CC-BY x", "licensed, under THE apache\nlicense version 2.0", None, "", "by cc", "the license version"]
     out = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
