@@ -3,7 +3,8 @@
 A Bradley-Terry model: document a is preferred to b with probability
 sigmoid(score(a) - score(b)), and a score is a weighted sum of text features.  The
 weights minimise the logistic loss on the feature differences of pairs of one good and
-one poor document.  The cut between keeping and rejecting is a quantile of the scores.
+one poor document.  The cut between keeping and rejecting is a quantile of the scores of all
+labelled documents.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from .samples import labelled_sample
+from ..session import checkpoint_root
+from .samples import held_out, labelled_sample
 from .word_arrays import mix, pieces, shingles, split_words, sums_by_text
 
 CUT_SCORE = 0.3
@@ -59,11 +62,15 @@ class QualityModel:
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    cut: float
+    cut: float = 0.0
+
+    def margin(self, texts: pa.Array) -> np.ndarray:
+        """How far each text lies above the cut, without bounds."""
+        return ((text_features(texts) - self.centre) / self.scale) @ self.weights - self.cut
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """0 to 1; ``CUT_SCORE`` and more is worth keeping."""
-        margin = ((text_features(texts) - self.centre) / self.scale) @ self.weights - self.cut
+        margin = self.margin(texts)
         return 1 / (1 + np.exp(-np.clip(margin + np.log(CUT_SCORE / (1 - CUT_SCORE)), -30, 30)))
 
 
@@ -71,14 +78,13 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs_for_each: int
                     penalty: float = 1e-3) -> QualityModel:
     """Learn weights from pairs: every document of the rarer label with some of the other.
 
-    The cut is the quantile of the sample's scores that rejects its share of poor documents, halfway
-    between its two neighbours.  With one label only, all documents score ``CUT_SCORE``.
+    The cut is left at 0.  With one label only, all documents score ``CUT_SCORE``.
     """
     n_features = features.shape[1]
     centre, scale = (features.mean(0), features.std(0) + 1e-6) if len(features) else (np.zeros(n_features), np.ones(n_features))
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(better) or not len(worse):
-        return QualityModel(centre, scale, np.zeros(len(centre)), 0.0)
+        return QualityModel(centre, scale, np.zeros(len(centre)))
     x, draw = (features - centre) / scale, np.random.default_rng(5)
     n = pairs_for_each * min(len(better), len(worse))
     rarer = np.resize(min(better, worse, key=len), n)
@@ -90,13 +96,28 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs_for_each: int
         gradient = penalty * w - differences.T @ p / n
         curvature = (differences * (p * (1 - p))[:, None]).T @ differences / n + penalty * np.eye(len(w))
         w -= np.linalg.solve(curvature, gradient)
-    scores = np.sort(x @ w)
-    return QualityModel(centre, scale, w, float(scores[len(worse) - 1 : len(worse) + 1].mean()))
+    return QualityModel(centre, scale, w)
+
+
+def cut_between(margins: DataFrame, n_below: int, n: int, accuracy: int = 10_000) -> float:
+    """The middle between the ``n_below``-th smallest of ``n`` margins and the next one.
+
+    Approximate quantiles enclose the place; only the margins between them are fetched.
+    """
+    around = [max(0.0, n_below / n - 3 / accuracy), min(1.0, (n_below + 1) / n + 3 / accuracy)]
+    low, high = margins.agg(F.percentile_approx("margin", around, accuracy)).first()[0]
+    before = margins.where(F.col("margin") < low).count()
+    near = np.sort([r["margin"] for r in margins.where(F.col("margin").between(low, high)).collect()])
+    return float(near[n_below - before - 1 : n_below - before + 1].mean())
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, most_of_a_label: int = 5000, label: str = "quality",
                   key: str = "doc_id", text: str = "text") -> QualityModel:
-    """Fit on at most ``most_of_a_label`` documents of each label; only their features leave the executors."""
+    """Fit the weights on at most ``most_of_a_label`` documents of each label, and the cut on all labelled ones.
+
+    The cut rejects as many labelled documents as are poor.  Held-out documents take no part.
+    """
+    checkpoint_root(docs.sparkSession)
     sample = labelled_sample(docs, labels, label, {0: most_of_a_label, 1: most_of_a_label}, key, text)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +129,22 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_of_a_label: int = 500
     found = sample.select("label", "text").mapInArrow(features, "label int, features array<double>").toArrow()
     x = np.array(found.column("features").to_pylist(), float).reshape(len(found), text_features(pa.array([""])).shape[1])
     order = np.lexsort(x.T) if len(x) else []
-    return fit_preferences(x[order], np.asarray(found.column("label"))[order] == 1)
+    model = fit_preferences(x[order], np.asarray(found.column("label"))[order] == 1)
+    if not model.weights.any():
+        return model
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch):
+                yield pa.record_batch({"key": part.column("key"), "margin": pa.array(model.margin(part.column("text")))})
+
+    source = docs.where(~held_out(F.col(key))).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    margins = source.mapInArrow(measured, StructType([source.schema["key"], StructField("margin", DoubleType())])).join(
+        known, "key").select("label", "margin").checkpoint()
+    n, good = margins.agg(F.count("*"), F.sum("label")).first()
+    model.cut = cut_between(margins, n - good, n)
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", out: str = "score") -> DataFrame:

@@ -12,6 +12,7 @@ from ferry.llm.jaccard_join import drop_near_copies, near_copies
 from ferry.llm.license_notices import scan_licenses
 from ferry.llm.personal_data import find_personal_data
 from ferry.llm.quality_ranking import CUT_SCORE, score_quality, train_quality
+from ferry.llm.samples import held_out
 from ferry.llm.shuffle_shards import assign_shards
 from ferry.llm.source_mix import mix_sources
 from ferry.llm.spot_signatures import fingerprint_documents
@@ -144,3 +145,16 @@ def test_classifiers_learn_labels(spark, docs, none, rows):
     untrained = train_quality(made, labels.limit(0))
     assert all(r["score"] == pytest.approx(CUT_SCORE) for r in score_quality(made, untrained).collect())
     assert all(r["score"] < 0.5 for r in tag_toxic_spans(made, train_spans(made, labels.limit(0))).collect())
+
+
+def test_quality_cut_does_not_depend_on_the_sample(spark):
+    # Made-up documents: poor ones tend to hold more symbols, but the labels overlap.
+    draw = random.Random(3)
+    poor = [i % 8 == 0 for i in range(800)]
+    texts = [prose(i, 40) + " $%" * max(0, round(draw.gauss(14 if p else 8, 3))) for i, p in enumerate(poor)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(not p)) for i, p in enumerate(poor)], "doc_id long, quality int")
+    known = made.where(~held_out(made["doc_id"]))
+    n_poor = sum(poor[r["doc_id"]] for r in known.collect())
+    scored = score_quality(known, train_quality(made, labels, most_of_a_label=60))
+    assert scored.where(scored["score"] < CUT_SCORE).count() == n_poor
