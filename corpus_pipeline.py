@@ -14,7 +14,7 @@ from ferry.llm.decontamination import remove_contaminated
 from ferry.llm.jaccard_join import drop_near_copies
 from ferry.llm.quality_ranking import CUT_SCORE, score_quality, train_quality
 from ferry.llm.shuffle_shards import assign_shards
-from ferry.llm.source_mix import mix_sources
+from ferry.llm.source_mix import repeat_to_mix
 from ferry.session import run_folder
 from ferry.sources.tables import read_table
 
@@ -39,8 +39,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return repeat_to_mix(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

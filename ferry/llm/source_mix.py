@@ -46,11 +46,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], repeats: int) -> Da
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), repeats: int = 3,
-                key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 29) -> DataFrame:
+                key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 29,
+                carry: Sequence[str] = ()) -> DataFrame:
     """How often each document enters the mix.
 
     Returns one row for each input row: ``key``, source, size (words; a null text has
-    none), source_size, target, copies (0 to ``repeats``) and taken (size * copies).
+    none), source_size, target, copies (0 to ``repeats``), taken (size * copies) and the
+    columns named in ``carry``.
     Whole documents are taken.  Documents of sources without any word are taken once.
     Repeated rows are queued separately; an empty table gives an empty result.
     """
@@ -58,7 +60,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), repeats: in
     sized = docs.select(
         F.col(key).alias(key), F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(key)).alias("_order"), F.xxhash64(F.col(text)).alias("_tie"),
+        F.xxhash64(F.lit(seed), F.col(key)).alias("_order"), F.xxhash64(F.col(text)).alias("_tie"), *carry,
     ).checkpoint()
     targets = source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
@@ -74,7 +76,27 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), repeats: in
     last = _last_finish(entries, queued.agg(F.sum("size")).first()[0] or 0)
     copies = sum((F.when(finish(k) <= last, 1).otherwise(0) for k in range(repeats)), F.lit(0))
     return queued.select(key, "source", "size", "source_size", "target", copies.alias("copies"),
-                         (copies * F.col("size")).alias("taken"))
+                         (copies * F.col("size")).alias("taken"), *carry)
+
+
+def repeat_to_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` with all their columns, each as often as the mix takes it.
+
+    Rows with a null or repeated key take part like all others.  Texts are left out while
+    the mix is worked out; rows find their copies by a hash of key, source and text, and
+    rows equal in all three share theirs out one by one.
+    """
+    parts = [F.col(c) for c in (key, source, text)]
+    marks = [p.isNull() for p in parts]
+    hashed = docs.withColumns({"_a": F.xxhash64(*marks, *parts), "_b": F.xxhash64(F.lit(1), *marks, *parts)})
+    copies = mix_sources(hashed, key=key, source=source, text=text, carry=["_a", "_b"], **options).groupBy("_a", "_b").agg(
+        F.collect_list("copies").alias("_copies"))
+    nth = F.row_number().over(Window.partitionBy("_a", "_b").orderBy("_a"))
+    return (
+        hashed.withColumn("_nth", nth).join(copies.where(F.exists("_copies", lambda n: n > 0)), ["_a", "_b"])
+        .select(*docs.columns, F.explode(F.array_repeat(F.lit(1), F.element_at("_copies", F.col("_nth")))).alias("_copy"))
+        .drop("_copy")
+    )
 
 
 def _last_finish(entries: DataFrame, budget: int, ranges: int = 4096) -> float:

@@ -14,7 +14,7 @@ from ferry.llm.personal_data import find_personal_data
 from ferry.llm.quality_ranking import CUT_SCORE, score_quality, train_quality
 from ferry.llm.samples import held_out
 from ferry.llm.shuffle_shards import assign_shards
-from ferry.llm.source_mix import mix_sources
+from ferry.llm.source_mix import mix_sources, repeat_to_mix
 from ferry.llm.spot_signatures import fingerprint_documents
 from ferry.llm.toxic_spans import tag_toxic_spans, train_spans
 
@@ -66,6 +66,15 @@ def test_mix_reaches_targets(spark, docs, none, rows):
     assert mix_sources(none).count() == 0
 
 
+def test_mixed_rows_keep_null_and_repeated_keys(spark):
+    # One source: every row is taken once, whatever its key.
+    made = [(None, "one two", "a", "x"), (None, "three", "a", "y"), (1, "four", "a", "x"), (1, "four", "a", "y"), (1, "five", "a", None),
+            (2, "six", "a", "x")]
+    out = repeat_to_mix(spark.createDataFrame(made, SCHEMA))
+    assert out.columns == ["doc_id", "text", "source", "score"]
+    assert sorted(map(str, out.collect())) == sorted(map(str, spark.createDataFrame(made, SCHEMA).collect()))
+
+
 def test_benchmark_passages(spark, docs, none):
     long = prose(7, 3000)  # no item words
     target = prose(2, 3000).split(" ")
