@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .word_arrays import mix, split_words
+from ..session import checkpoint_root
+from .jaccard_join import BLOCK, _groups, _roots, _starts, components, shared_counts
+from .word_arrays import mix, pieces, split_words
 
 # Common function words of English, German, French and Spanish.
 ANCHORS = """a an and are as at be by for from has he in is it of on or that the this to was with
@@ -139,3 +141,90 @@ def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return with_next_row(source, key, n).select(key, "text", "guest").mapInArrow(
         fingerprinted, f"`{key}` long, n_chars long, edited_sha256 string, fingerprint string, "
         "edited_fingerprint string, near_edited double, near_next double")
+
+
+def near_fingerprints(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """All fingerprints that several documents share or that are near another one.
+
+    Returns fingerprint, class_id (the smallest key linked with it, directly or through others),
+    copies (documents with this fingerprint) and links (other fingerprints with a Jaccard
+    similarity of at least ``threshold``).  The search is exact: with signatures ordered from
+    rare to common, two near sets share one of their first few.  Sets are grouped by such a
+    signature and by length; each length class also meets the next smaller one.
+    """
+    checkpoint_root(docs.sparkSession)
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch):
+                found = [x.astype(">u4").tobytes() for x in signature_sets(part.column("text"))]
+                yield pa.record_batch({"key": part.column("key"), "content": pa.array(found, pa.binary())})
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.frombuffer(x, ">u4").astype(np.int64) for x in batch.column("content").to_pylist()]
+            sizes = np.array([len(x) for x in own], np.int64)
+            yield pa.record_batch({"id": np.repeat(np.asarray(batch.column("id")), sizes), "size": np.repeat(sizes, sizes),
+                                   "signature": np.concatenate(own)})
+
+    sets = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
+        signed, "key long, content binary").groupBy("content").agg(F.min("key").alias("first"), F.count("*").alias("copies")).withColumn(
+        "id", F.monotonically_increasing_id()).checkpoint()
+    places = sets.select("id", "content").mapInArrow(listed, "id long, size long, signature long")
+    repeated = places.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1")
+    by_set = Window.partitionBy("id")
+    needed = F.ceil(threshold * F.col("size") - 1e-9)
+    first_few = places.join(repeated, "signature").select(
+        "*", F.count("*").over(by_set).alias("n"), F.row_number().over(by_set.orderBy("holders", "signature")).alias("rank")).where(
+        F.col("rank") <= F.col("n") - needed + 1)
+    lengths = [1]
+    while lengths[-1] < 1 << 31:
+        lengths.append(int(lengths[-1] / threshold) + 1)
+    length = F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in lengths]), lambda x: x <= F.col("size")))
+    grouped = first_few.select("id", "signature", length.alias("own")).select(
+        "id", "signature", "own", F.explode(F.array("own", F.col("own") + 1)).alias("length")).checkpoint()
+    # Of signatures with the same holders one is enough.
+    groups = grouped.groupBy("signature", "length").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("y"),
+        F.max("own").alias("longest")).where("n > 1 and longest = length").groupBy("length", "n", "x", "y").agg(F.min("signature").alias("signature"))
+    members = grouped.join(groups, ["signature", "length"]).select("id", "n", F.xxhash64("signature", "length").alias("group")).checkpoint()
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    units = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "id", "group", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
+        F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side"))
+    rows = units.join(members.groupBy("id").agg(F.collect_list("group").alias("groups")), "id").join(sets.select("id", "content"), "id")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches, "unit", rows=1000):
+            starts = _starts(np.asarray(table.column("unit")))
+            for start, end in zip(starts, np.append(starts[1:], len(table))):
+                part = table.slice(start, end - start)
+                ids, side, group = np.asarray(part.column("id")), np.asarray(part.column("side")), part.column("group")[0].as_py()
+                own = [np.frombuffer(x, ">u4") for x in part.column("content").to_pylist()]
+                sizes = np.array([len(x) for x in own])
+                a, b = np.triu_indices(len(ids), 1)
+                kept = ((side[a] != side[b]) | (side[a] < 0)) & (np.minimum(sizes[a], sizes[b]) >= threshold * np.maximum(sizes[a], sizes[b]) - 1e-9)
+                a, b = a[kept], b[kept]
+                # A pair counts in the first group that it shares.
+                earlier = [np.array([g for g in x if g < group], np.int64) for x in part.column("groups").to_pylist()]
+                if len(a) and any(map(len, earlier)):
+                    new = shared_counts(earlier, a, b) == 0
+                    a, b = a[new], b[new]
+                if not len(a):
+                    continue
+                both = shared_counts(own, a, b).astype(np.int64)
+                near = both >= threshold * (sizes[a] + sizes[b] - both) - 1e-9
+                ends = np.concatenate([a[near], b[near]])
+                linked, roots = np.unique(ends), _roots(len(ids), a[near], b[near])
+                yield pa.record_batch({"id": ids[linked], "links": np.bincount(ends, minlength=len(ids))[linked].astype(np.int64),
+                                       "root": ids[roots[linked]]})
+
+    links = rows.select("unit", "id", "side", "group", "groups", "content").repartition("unit").sortWithinPartitions("unit", "id").mapInArrow(
+        compared, "id long, links long, root long").checkpoint()
+    classes = components(links.where("id != root").select(F.col("id").alias("node"), "root"))
+    found = sets.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
+        classes, F.col("id") == F.col("node"), "left").where("copies > 1 or links > 0").withColumn("root", F.coalesce("root", "id"))
+    smallest = found.groupBy("root").agg(F.min("first").alias("class_id"))
+    return found.join(smallest, "root").select(
+        F.lower(F.hex("content")).alias("fingerprint"), "class_id", "copies", F.coalesce("links", F.lit(0)).cast("long").alias("links"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from ferry.llm.decontamination import benchmark_hits, remove_contaminated
@@ -15,7 +16,7 @@ from ferry.llm.quality_ranking import CUT_SCORE, score_quality, train_quality
 from ferry.llm.samples import held_out
 from ferry.llm.shuffle_shards import assign_shards
 from ferry.llm.source_mix import mix_sources, repeat_to_mix
-from ferry.llm.spot_signatures import fingerprint_documents
+from ferry.llm.spot_signatures import fingerprint_documents, likeness, near_fingerprints, signature_sets
 from ferry.llm.toxic_spans import tag_toxic_spans, train_spans
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -137,6 +138,19 @@ def test_fingerprints(docs, none, rows):
     assert fingerprint_documents(none).count() == 0
 
 
+def test_near_fingerprints_of_distant_documents(spark):
+    texts = [prose(i % 20, 150 + i % 3) + " " + prose(i + 90, i % 7 * 4) for i in range(60)]
+    sets = signature_sets(pa.array(texts))
+    near = [[j for j in range(60) if likeness(sets[i], sets[j], 0.8)] for i in range(60)]
+    out = {r["fingerprint"]: r for r in near_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, own in enumerate(sets):
+        row = out.get(own.astype(">u4").tobytes().hex())
+        others = {sets[j].tobytes() for j in near[i]} - {own.tobytes()}
+        assert (row["links"] if row else 0) == len(others)
+        assert not row or row["class_id"] <= min(near[i])
+    assert any(r["links"] for r in out.values())
+
+
 def test_classifiers_learn_labels(spark, docs, none, rows):
     # Made-up documents: "vile" marks toxic ones, symbols mark poor ones.
     texts = [prose(i, 40) + (" vile " if i % 5 == 0 else " ") + prose(i + 500, 40) + " $%$ %% $$ ##" * (10 * (i % 4 == 0)) for i in range(400)]
