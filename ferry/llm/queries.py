@@ -17,6 +17,7 @@ from .decontamination import benchmark_hits
 from .jaccard_join import near_copies
 from .license_notices import scan_licenses
 from .personal_data import KINDS, find_personal_data
+from .phrase_stripes import count_phrases, rank_collocations
 from .quality_ranking import CUT_SCORE, score_quality, train_quality
 from .samples import held_out
 from .shuffle_shards import assign_shards
@@ -24,6 +25,7 @@ from .source_mix import mix_sources
 from .spot_signatures import fingerprint_documents, near_fingerprints
 from .token_store import read_store, write_store
 from .toxic_spans import tag_toxic_spans, train_spans
+from .whitening import fit_whitening, on_grid, whiten
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +111,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:4]],
                         F.sha2(written(KINDS[:4]), 256).alias("base_sha256"), written(KINDS).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector of ``embeddings`` on its 16 strongest components, one row for each."""
+    grid = on_grid(read_table(spark, data_dir, "embeddings"))
+    return whiten(grid, fit_whitening(spark, grid))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two and three words of each language in ``documents``."""
+    return rank_collocations(count_phrases(spark, read_table(spark, data_dir, "documents")))
