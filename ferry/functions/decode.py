@@ -58,8 +58,8 @@ def _unscaled(text: Column, scale: Column) -> Column:
     return (base + F.when(round_up, F.lit(1)).otherwise(F.lit(0))).try_cast("decimal(38,0)")
 
 
-def decode_decimal(text: Column, width: Column, scale: Column) -> Column:
-    """Exact decimal of an ``N(width, scale)`` field's cleaned text, as decimal(38, 6).
+def _exact_number(text: Column, width: Column, scale: Column) -> Column:
+    """The number in an ``N(width, scale)`` field's cleaned text, written out in full.
 
     The integer part is the digits before the first dot, the fraction every later
     digit; no digits read as 0.  The value is rounded half away from zero to
@@ -75,8 +75,12 @@ def decode_decimal(text: Column, width: Column, scale: Column) -> Column:
                  F.substring(padded, n - scale + 1, scale))
     )
     int_digits = F.when(unscaled == 0, F.lit(0)).otherwise(F.greatest(F.length(u) - scale, F.lit(0)))
-    value = F.concat(_sign(text), literal).try_cast("decimal(38,6)")
-    return F.when(text.isNotNull() & (int_digits <= width - scale) & (int_digits <= 32), value)
+    return F.when(text.isNotNull() & (int_digits <= width - scale), F.concat(F.when(unscaled != 0, _sign(text)).otherwise(""), literal))
+
+
+def decode_decimal(text: Column, width: Column, scale: Column) -> Column:
+    """Exact decimal of an ``N(width, scale)`` field's cleaned text, as decimal(38, 6)."""
+    return _exact_number(text, width, scale).try_cast("decimal(38,6)")
 
 
 def _reading(text: Column) -> Column:
@@ -92,12 +96,6 @@ def _reading(text: Column) -> Column:
     return literal.try_cast("decimal(38,18)")
 
 
-def _fits_width(value: Column, width: Column, scale: Column) -> Column:
-    """True when ``value`` has at most ``width - scale`` integer digits."""
-    limit = F.concat(F.lit("1"), F.repeat(F.lit("0"), F.greatest(width - scale, F.lit(0))))
-    return F.abs(value) < limit.try_cast("decimal(38,0)")
-
-
 def decode_integer(text: Column) -> Column:
     """64-bit integer of an ``N(width, 0)`` field's cleaned text.
 
@@ -158,62 +156,36 @@ def spark_type(field_type: Column, width: Column, decimals: Column) -> Column:
     )
 
 
-def reading(text: Column) -> Column:
-    """Public form of the unrounded decimal reading (decimal(38,18)) of cleaned text."""
-    return _reading(text)
+def field_value(text: Column, field_type: Column, width: Column, decimals: Column) -> Column:
+    """A field's decoded value as text that casts to its type: numbers at the field's own
+    scale, dates as YYYY-MM-DD, logicals as true or false, other types as they are.
 
+    Most numbers are already written that way and pass a single pattern.
+    """
+    dot = F.instr(text, ".")
+    int_digits = F.when(dot > 0, dot - 1).otherwise(F.length(text))
+    fraction = F.when(dot > 0, F.length(text) - dot).otherwise(0)
+    written_out = text.rlike("^(0|[1-9][0-9]*)([.][0-9]+)?$") & (fraction == decimals) & (int_digits <= width - decimals)
+    return (
+        F.when(field_type == "N", F.when(written_out, text).otherwise(_exact_number(text, width, decimals)))
+        .when(field_type == "D", decode_date(text).cast("string"))
+        .when(field_type == "L", decode_logical(text).cast("string"))
+        .otherwise(text)
+    )
 
-def decode_field(text: Column, field_type: Column, width: Column, decimals: Column,
-                 target: str, number: Column | None = None) -> Column:
-    """Typed value of a field for a column of Spark type ``target``.
 
-    ``text`` (cleaned text) and ``number`` (its :func:`reading`) should be column
-    references computed in an earlier projection, as each is used several times.
-    C and M fields give the cleaned text; N fields give the integer or decimal
-    reading converted to ``target`` (NULL when it does not fit the column or the
-    field's width); D gives the date and L the logical.  A text column takes the
-    cleaned text of a field of any type.  Decimals are rounded half away from zero
-    once, to the column's scale.
-    """
-    t = F.upper(field_type)
-    if target == "string":
-        return text
-    if target == "date":
-        return F.when(t.isin("D", "C", "M"), decode_date(text))
-    if target == "boolean":
-        return F.when(t.isin("L", "C", "M"), decode_logical(text))
-    number = _reading(text) if number is None else number
+def typed(value: Column, target: str) -> Column:
+    """A :func:`field_value` as a column of Spark type ``target``; NULL if it does not fit.
+    Whole-number columns round half away from zero."""
     if target in ("bigint", "int", "smallint", "tinyint"):
-        digits = _strip_zeros(_digits(text))
-        plain = F.when(F.length(digits) <= 19, F.concat(_sign(text), F.lit("0"), digits).try_cast("bigint"))
-        as_int = F.when((decimals == 0) & ~F.contains(text, F.lit(".")), plain).otherwise(
-            F.round(number, 0).try_cast("bigint")
-        )
-        return F.when(t.isin("N", "C", "M"), as_int.try_cast(target))
-    if target == "double":
-        return F.when(t.isin("N", "C", "M"), number.cast("double"))
-    if target.startswith("decimal"):
-        value = number.try_cast(target)
-        return F.when(t == "N", F.when(_fits_width(value, width, decimals), value)).when(
-            t.isin("C", "M"), value
-        )
-    raise ValueError(f"unsupported target type {target!r}")
+        value = value.try_cast("decimal(38,0)")
+    return value if target == "string" else value.try_cast(target)
 
 
-def json_value(text: Column, field_type: Column, width: Column, decimals: Column) -> Column:
-    """A field's decoded value as JSON text: numbers bare, dates 'YYYY-MM-DD',
-    booleans true/false, text quoted, NULL as null.  Cleaned text is printable
-    ASCII, so only quotes and backslashes need escaping."""
-    t = F.upper(field_type)
-    quoted = F.concat(
-        F.lit('"'), F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')),
-        F.lit('"'),
-    )
-    value = (
-        F.when((t == "N") & (decimals == 0), decode_integer(text).cast("string"))
-        .when(t == "N", decode_decimal(text, width, decimals).cast("string"))
-        .when(t == "D", F.concat(F.lit('"'), F.date_format(decode_date(text), "yyyy-MM-dd"), F.lit('"')))
-        .when(t == "L", decode_logical(text).cast("string"))
-        .otherwise(quoted)
-    )
-    return F.coalesce(value, F.lit("null"))
+def json_value(value: Column, field_type: Column) -> Column:
+    """A :func:`field_value` as JSON text: numbers and logicals bare, the rest quoted, NULL as null.
+
+    Cleaned text is printable ASCII, so only quotes and backslashes need escaping.
+    """
+    quoted = F.concat(F.lit('"'), F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"'))
+    return F.coalesce(F.when(field_type.isin("N", "L"), value).otherwise(quoted), F.lit("null"))

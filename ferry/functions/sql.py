@@ -34,6 +34,12 @@ def literal(c: Column, dtype: T.DataType) -> Column:
     return F.coalesce(text, F.lit("NULL"))
 
 
+def field_literal(value: Column, field_type: Column) -> Column:
+    """SQL literal of a dBASE field's decoded value (``decode.field_value``) and type letter."""
+    bare = F.when(field_type == "N", value).when(field_type == "L", F.when(value == "true", "1").when(value == "false", "0"))
+    return F.coalesce(F.when(field_type.isin("N", "L"), bare).otherwise(quote_text(value)), F.lit("NULL"))
+
+
 def row_tuple(df_schema: T.StructType) -> Column:
     """'(' + literals of every column joined by ', ' + ')'."""
     parts = [literal(F.col(f.name), f.dataType) for f in df_schema.fields]

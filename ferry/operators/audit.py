@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,8 +64,10 @@ class AuditStore:
         spark = SparkSession.getActiveSession()
         try:
             df = spark.read.parquet(f"{self.root}/{name}")
-        except Exception:
-            return spark.createDataFrame([], schema)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)  # nothing was appended yet
         return df.filter(F.col("run_id") == run_id).drop("run_id")
 
     def append_issues(self, run_id: str, issues: DataFrame) -> None:
@@ -95,7 +98,9 @@ class AuditStore:
         self._append("load_stats", run_id, out)
 
     def append_normalization_stats(self, run_id: str, stats: DataFrame) -> None:
-        out = stats.select(F.col("table").cast("string"), F.col("rows").cast("bigint"))
+        """Row counts of the normalized tables: table, rows."""
+        out = stats.select(F.col("table").cast("string"), F.col("rows").cast("bigint"),
+                           F.lit("SUCCESS").alias("status"), F.lit(now_text()).alias("timestamp"))
         self._append("normalization_stats", run_id, out)
 
     def issues(self, run_id: str) -> DataFrame:
@@ -107,6 +112,9 @@ class AuditStore:
     def load_stats(self, run_id: str) -> DataFrame:
         return self._read("load_stats", run_id, "table string, rows bigint, status string, timestamp string")
 
+    def normalization_stats(self, run_id: str) -> DataFrame:
+        return self._read("normalization_stats", run_id, "table string, rows bigint, status string, timestamp string")
+
     def save_report(self, run_id: str, start_time: str) -> DataFrame:
         """Write the run's report document (legacy JSON layout) and return it.
 
@@ -114,9 +122,13 @@ class AuditStore:
         and errors, so its size is bounded by tables and rules, not by rows.
         """
         spark = SparkSession.getActiveSession()
-        ls = self.load_stats(run_id)
-        stats = ls.agg(F.map_from_entries(F.collect_list(F.struct(
-            "table", F.struct("rows", "status", "timestamp")))).alias("migration_stats"))
+
+        def by_table(stats: DataFrame, name: str) -> DataFrame:
+            entry = F.struct("table", F.struct("rows", "status", "timestamp"))
+            return stats.agg(F.map_from_entries(F.collect_list(entry)).cast(TABLE_STATS).alias(name))
+
+        stats = by_table(self.load_stats(run_id), "migration_stats").crossJoin(
+            F.broadcast(by_table(self.normalization_stats(run_id), "normalization_stats")))
         errs = self.errors(run_id).agg(
             F.collect_list(F.struct("context", "error", "time")).alias("errors"))
         iss = self.issues(run_id).agg(
@@ -125,17 +137,22 @@ class AuditStore:
             spark.range(1)
             .select(F.lit(start_time).alias("start_time"), F.lit(now_text()).alias("end_time"))
             .crossJoin(stats).crossJoin(F.broadcast(errs)).crossJoin(F.broadcast(iss))
-            .select(
-                "start_time", "end_time",
-                F.coalesce("migration_stats", F.create_map().cast(TABLE_STATS)).alias("migration_stats"),
-                F.create_map().cast(TABLE_STATS).alias("normalization_stats"),
-                "errors", "data_quality_issues",
-            )
+            .select("start_time", "end_time", "migration_stats", "normalization_stats", "errors", "data_quality_issues")
         )
         doc.coalesce(1).write.mode("overwrite").json(f"{self.root}/reports/run_id={run_id}")
         return spark.read.schema(REPORT_SCHEMA).json(f"{self.root}/reports/run_id={run_id}")
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    Spark's parser ignores what follows the first value.  Inside brackets as well as inside
+    an object, anything after the text's first value is a syntax error.
+    """
+    alone = [F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))).isNotNull() for before, after in (("[", "]"), ('{"a":', "}"))]
+    return F.coalesce(text.rlike(r"^\s*\{") & alone[0] & alone[1], F.lit(False))
+
+
 def parse_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse saved report bodies with the fixed report schema.
 
@@ -144,8 +161,7 @@ def parse_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     not a JSON object.
     """
     body = F.col("body")
-    is_object = F.try_parse_json(body).isNotNull() & body.rlike(r"^\s*\{")
-    marked = reports.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
+    marked = reports.withColumn("_ok", is_json_object(body))
     valid = marked.filter("_ok").select(
         "report_id", "report_path", "saved_at",
         F.from_json(body, REPORT_SCHEMA).alias("doc"),

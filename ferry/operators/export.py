@@ -1,19 +1,18 @@
 """Export landing dBASE files as SQL text: a key-less CREATE TABLE, then INSERT
 statements of up to 200 live rows each, values decoded by each file's own layout.
 
-Each record's literals are rendered from its file's descriptors with built-in
-expressions; records are numbered among live ones per file, grouped by statement
-(at most ``batch`` rows per group) and joined into statement text.
+One scan serves files of any number of layouts: every record is rendered from its
+file's descriptors by one array function.  Records are numbered among live ones per
+file, grouped by statement (at most ``batch`` rows per group) and joined into its text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import decode as D
-from ..functions.sql import literal
+from ..functions.sql import field_literal
 from . import landing as L
 from .keys import ordinal_positions
 from ..sources import dbf
@@ -21,20 +20,9 @@ from ..sources import dbf
 INSERT_BATCH = 200
 
 
-def _layouts(hdr: DataFrame) -> DataFrame:
-    """Each file's named fields and a layout id (hash of names, letters, widths)."""
-    named = F.filter("fields", lambda f: f["field_name"].isNotNull())
-    shape = F.transform(named, lambda f: F.struct(f["field_name"], f["field_type"], f["width"], f["decimals"]))
-    return hdr.withColumns({"_named": named, "_layout": F.sha2(F.to_json(shape), 256)})
-
-
 def statements(files: DataFrame, batch: int = INSERT_BATCH) -> DataFrame:
-    """One row per statement: path, stmt_no (0 = CREATE TABLE), text.
-
-    Files are grouped by layout; the distinct layouts (a handful of small
-    descriptor lists, not data) are read to the driver so that every layout's
-    values are decoded and rendered by static, code-generated expressions."""
-    hdr = _layouts(dbf.headers(files))
+    """One row per statement: path, stmt_no (0 = CREATE TABLE), text."""
+    hdr = dbf.headers(files).withColumn("_named", F.filter("fields", lambda f: f["field_name"].isNotNull()))
     cols = F.array_join(F.transform("_named", lambda f: F.concat(F.lit("`"), f["field_name"], F.lit("`"))), ", ")
     defs = F.array_join(F.transform("_named", lambda f: F.concat(
         F.lit("  `"), f["field_name"], F.lit("` "), D.sql_type(f["field_type"], f["width"], f["decimals"]),
@@ -44,31 +32,18 @@ def statements(files: DataFrame, batch: int = INSERT_BATCH) -> DataFrame:
         F.concat(F.lit("CREATE TABLE IF NOT EXISTS `"), F.col("table_name"), F.lit("` (\n"), defs,
                  F.lit("\n);\n")).alias("text"),
     )
-    parts = []
-    for layout in hdr.select("_layout", "_named").dropDuplicates(["_layout"]).collect():
-        fields = [f for f in layout["_named"]]
-        spec = tuple((f["field_name"], L.spark_type_name(f["field_type"], f["width"], f["decimals"])) for f in fields)
-        typed = L.decode_records(hdr.filter(F.col("_layout") == layout["_layout"]), spec)
-        names = ", ".join(f"`{n}`" for n, _ in spec)
-        row = F.concat(F.lit("("), F.concat_ws(", ", *[literal(F.col(n), T._parse_datatype_string(t))
-                                                       for n, t in spec]), F.lit(")"))
-        parts.append(typed.select(F.col("_path").alias("path"), F.col("_recno").alias("recno"),
-                                  F.lit(names).alias("_cols"), row.alias("tuple")))
-    if not parts:
-        return ddl
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rows = rows.withColumn("table_name", dbf.table_name_of(F.substring_index("path", "/", -1)))
+    live = dbf.records(hdr, extra=["_named"]).filter(~F.col("deleted"))
+    literals = F.transform(L.field_values(F.col("_named"), F.col("record")), lambda f: field_literal(f["value"], f["type"]))
+    rows = live.select("path", "table_name", "recno", F.concat(F.lit("("), F.array_join(literals, ", "), F.lit(")")).alias("tuple"))
     # Live rows are numbered per file in record order from per-bucket counts, so
     # a very large file is numbered by many tasks.
     numbered = ordinal_positions(rows, "path", "recno", pos_col="_live").withColumn(
         "stmt_no", (F.floor((F.col("_live") - 1) / batch) + 1).cast("int"))
     grouped = numbered.groupBy("path", "stmt_no").agg(
-        F.first("table_name").alias("table_name"), F.first("_cols").alias("_cols"),
+        F.first("table_name").alias("table_name"),
         F.sort_array(F.collect_list(F.struct("recno", "tuple"))).alias("rows"),
     )
-    inserts = grouped.select(
+    inserts = grouped.join(hdr.select("path", cols.alias("_cols")), "path").select(
         "path", "stmt_no",
         F.concat(F.lit("INSERT INTO `"), F.col("table_name"), F.lit("` ("), F.col("_cols"), F.lit(") VALUES\n  "),
                  F.array_join(F.transform("rows", lambda r: r["tuple"]), ",\n  "), F.lit(";\n")).alias("text"),

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.decode import clean_text, decode_field, reading
+from ..functions.decode import clean_text, field_value, typed
 from ..sources import dbf
 
 
@@ -137,42 +137,35 @@ def decode_records(hdr: DataFrame, columns: tuple[tuple[str, str], ...],
     the ``_deleted`` flag (otherwise deleted records are dropped).  Columns named in
     ``keep_text`` also give their cleaned text, as ``_text_<name>``.
     """
-    slots = {f"_d{i}": _descriptor_for(name) for i, (name, _) in enumerate(columns)}
-    with_desc = hdr.withColumns(slots)
-    recs = dbf.records(with_desc, extra=list(slots))
+    slots = F.array(*[_descriptor_for(name) for name, _ in columns])
+    recs = dbf.records(hdr.withColumn("_slots", slots), extra=["_slots"])
     if not keep_deleted:
         recs = recs.filter(~F.col("deleted"))
-    lineage = [
-        F.col("path").alias("_path"),
-        F.col("recno").alias("_recno"),
-        F.col("modification_time").alias("_modified"),
-    ]
-    # First the cleaned text of every wanted field, then the typed values from it:
-    # two projections keep each decoder small and the text computed once.
-    texts = []
-    for i, (_, typ) in enumerate(columns):
-        d = F.col(f"_d{i}")
-        text = clean_text(dbf.field_raw(F.col("record"), d))
-        texts += [
-            text.alias(f"_t{i}"),
-            d["field_type"].alias(f"_y{i}"), d["width"].alias(f"_w{i}"),
-            d["decimals"].alias(f"_s{i}"),
-        ]
-        if typ not in ("string", "date", "boolean"):
-            texts.append(reading(text).alias(f"_r{i}"))
-    flag = [F.col("deleted").alias("_deleted")] if keep_deleted else []
-    staged = recs.select(*lineage, *texts, *flag)
+    # All fields go through one array function: one small decoder serves every column,
+    # where an expression per column makes a method too large for the JVM to compile.
+    texts = F.transform("_slots", lambda d: F.struct(clean_text(dbf.field_raw(F.col("record"), d)).alias("text"), d.alias("d")))
+    values = F.transform(texts, lambda f: F.struct(
+        f["text"], field_value(f["text"], f["d"]["field_type"], f["d"]["width"], f["d"]["decimals"]).alias("value")))
+    decoded = recs.select(
+        F.col("path").alias("_path"), F.col("recno").alias("_recno"), F.col("modification_time").alias("_modified"),
+        F.col("deleted").alias("_deleted"), F.explode(F.array(values)).alias("_values"))
     out = [F.col(c) for c in LINEAGE]
-    for i, (name, typ) in enumerate(columns):
-        number = F.col(f"_r{i}") if typ not in ("string", "date", "boolean") else None
-        value = decode_field(F.col(f"_t{i}"), F.col(f"_y{i}"), F.col(f"_w{i}"), F.col(f"_s{i}"),
-                             typ, number)
-        out.append(F.when(F.col(f"_y{i}").isNotNull(), value).cast(typ).alias(name))
+    for i, (name, target) in enumerate(columns):
+        field = F.col("_values")[i]
+        out.append(typed(field["value"], target).alias(name))
         if name in keep_text:
-            out.append(F.col(f"_t{i}").alias(f"_text_{name}"))
+            out.append(field["text"].alias(f"_text_{name}"))
     if keep_deleted:
         out.append(F.col("_deleted"))
-    return staged.select(*out)
+    return decoded.select(*out)
+
+
+def field_values(fields: Column, record: Column) -> Column:
+    """The decoded fields of a record by its file's own definitions, as structs of name, type and value."""
+    texts = F.transform(fields, lambda d: F.struct(clean_text(dbf.field_raw(record, d)).alias("text"), d.alias("d")))
+    return F.transform(texts, lambda f: F.struct(
+        f["d"]["field_name"].alias("name"), f["d"]["field_type"].alias("type"),
+        field_value(f["text"], f["d"]["field_type"], f["d"]["width"], f["d"]["decimals"]).alias("value")))
 
 
 def table_headers(files: DataFrame, spec: TableSpec) -> DataFrame:

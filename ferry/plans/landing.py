@@ -167,13 +167,10 @@ def census(files: DataFrame, preview_rows: int = 5) -> DataFrame:
     order = Window.partitionBy("table_name").orderBy("modification_time", "path", "recno")
     first = live.withColumn("rn", F.row_number().over(order)).filter(F.col("rn") <= preview_rows)
 
-    def pair(f):
-        text = D.clean_text(dbf.field_raw(F.col("record"), f))
-        name = F.concat(F.lit('"'), f["field_name"], F.lit('"'))
-        return F.concat(name, F.lit(":"), D.json_value(text, f["field_type"], f["width"], f["decimals"]))
-
     named = F.filter("fields", lambda f: f["field_name"].isNotNull())
-    as_json = F.concat(F.lit("{"), F.array_join(F.transform(named, pair), ","), F.lit("}"))
+    pairs = F.transform(L.field_values(named, F.col("record")), lambda f: F.concat(
+        F.lit('"'), f["name"], F.lit('":'), D.json_value(f["value"], f["type"])))
+    as_json = F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
     previews = first.groupBy("table_name").agg(
         F.sort_array(F.collect_list(F.struct("rn", as_json.alias("j")))).alias("p")
     ).select("table_name", F.transform("p", lambda s: s["j"]).alias("preview"))

@@ -35,6 +35,23 @@ def test_bad_bodies_are_quarantined(spark):
     assert sorted(r["report_id"] for r in bad.collect()) == [2, 3]
 
 
+def test_only_single_objects_count(spark):
+    """The texts are made up; all but the first four are no single JSON object."""
+    good = ["{}", ' \n{"a": [1, {"b": "]}"}]}\n ', '{"a": 1}', '{"a": "x} y"}']
+    bad = ["{}{}", "{} x", '{"a": 1}]', "{}}", "{}, {}", '{}, "b": 1', "{},", "[{}]", "1", "", "{", None, '{"a": 1} [', "{}]{"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert {r["t"] for r in rows.where(A.is_json_object(rows["t"])).collect()} == set(good)
+
+
+def test_own_reports_list_normalized_tables(spark, tmp_path):
+    store = A.AuditStore(str(tmp_path))
+    run = store.new_run_id()
+    store.append_normalization_stats(run, spark.createDataFrame([("cities", 4), ("orders_norm", 9)], "table string, rows bigint"))
+    saved = store.save_report(run, A.now_text()).first()
+    assert {t: s["rows"] for t, s in saved["normalization_stats"].items()} == {"cities": 4, "orders_norm": 9}
+    assert saved["migration_stats"] == {} and saved["errors"] == []
+
+
 def test_counts_and_scores(spark):
     valid, _ = A.parse_reports(_reports(spark))
     log = {r["seq"]: r["n"] for r in A.audit_log(valid).collect()}
