@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.decode import clean_text, field_value, typed
 from ..sources import dbf
+from ..sources.dbf_source import headers_of_folder, scan_folder
 
 
 @dataclass(frozen=True)
@@ -129,6 +130,11 @@ def _descriptor_for(name: str):
     )
 
 
+def wanted_fields(columns: tuple[tuple[str, str], ...]) -> Column:
+    """A file's descriptors for the wanted columns, in their order; NULL for a missing field."""
+    return F.array(*[_descriptor_for(name) for name, _ in columns])
+
+
 def decode_records(hdr: DataFrame, columns: tuple[tuple[str, str], ...],
                    keep_deleted: bool = False, keep_text: tuple[str, ...] = ()) -> DataFrame:
     """Decode the records of parsed files (:func:`dbf.headers`) into typed columns.
@@ -137,18 +143,20 @@ def decode_records(hdr: DataFrame, columns: tuple[tuple[str, str], ...],
     the ``_deleted`` flag (otherwise deleted records are dropped).  Columns named in
     ``keep_text`` also give their cleaned text, as ``_text_<name>``.
     """
-    slots = F.array(*[_descriptor_for(name) for name, _ in columns])
-    recs = dbf.records(hdr.withColumn("_slots", slots), extra=["_slots"])
+    recs = dbf.records(hdr.withColumn("_slots", wanted_fields(columns)), extra=["_slots"])
+    return decode_slots(recs, columns, keep_deleted, keep_text)
+
+
+def decode_slots(recs: DataFrame, columns: tuple[tuple[str, str], ...],
+                 keep_deleted: bool = False, keep_text: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`decode_records` for records that carry their ``_slots`` (:func:`wanted_fields`)."""
     if not keep_deleted:
         recs = recs.filter(~F.col("deleted"))
     # All fields go through one array function: one small decoder serves every column,
     # where an expression per column makes a method too large for the JVM to compile.
-    texts = F.transform("_slots", lambda d: F.struct(clean_text(dbf.field_raw(F.col("record"), d)).alias("text"), d.alias("d")))
-    values = F.transform(texts, lambda f: F.struct(
-        f["text"], field_value(f["text"], f["d"]["field_type"], f["d"]["width"], f["d"]["decimals"]).alias("value")))
     decoded = recs.select(
         F.col("path").alias("_path"), F.col("recno").alias("_recno"), F.col("modification_time").alias("_modified"),
-        F.col("deleted").alias("_deleted"), F.explode(F.array(values)).alias("_values"))
+        F.col("deleted").alias("_deleted"), F.explode(F.array(field_values(F.col("_slots"), F.col("record")))).alias("_values"))
     out = [F.col(c) for c in LINEAGE]
     for i, (name, target) in enumerate(columns):
         field = F.col("_values")[i]
@@ -161,10 +169,10 @@ def decode_records(hdr: DataFrame, columns: tuple[tuple[str, str], ...],
 
 
 def field_values(fields: Column, record: Column) -> Column:
-    """The decoded fields of a record by its file's own definitions, as structs of name, type and value."""
+    """The fields of a record by its file's own definitions, as structs of name, type, cleaned text and value."""
     texts = F.transform(fields, lambda d: F.struct(clean_text(dbf.field_raw(record, d)).alias("text"), d.alias("d")))
     return F.transform(texts, lambda f: F.struct(
-        f["d"]["field_name"].alias("name"), f["d"]["field_type"].alias("type"),
+        f["d"]["field_name"].alias("name"), f["d"]["field_type"].alias("type"), f["text"],
         field_value(f["text"], f["d"]["field_type"], f["d"]["width"], f["d"]["decimals"]).alias("value")))
 
 
@@ -178,6 +186,36 @@ def landing_table(files: DataFrame, spec: TableSpec, keep_deleted: bool = False)
     return decode_records(table_headers(files, spec), spec.columns, keep_deleted=keep_deleted)
 
 
+def folder_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """:func:`landing_table` for the files below a folder, read in ranges of records."""
+    hdr = headers_of_folder(spark, folder).filter(F.contains("table_name", F.lit(spec.match)))
+    slots = hdr.select("path", "modification_time", wanted_fields(spec.columns).alias("_slots"))
+    return decode_slots(scan_folder(spark, folder).join(slots, "path"), spec.columns)
+
+
+class FramedTables:
+    """The live records of all tables of a landing area, cut out of their files in one pass.
+
+    They lie by table below ``folder``, so each table is decoded from its own records and
+    the files are read once however many tables and layouts there are.
+    """
+
+    def __init__(self, files: DataFrame, folder: str):
+        spark, self.files = files.sparkSession, files
+        hdr = dbf.headers(files)
+        hdr.drop("content").write.parquet(f"{folder}/headers")
+        live = dbf.records(hdr).filter(~F.col("deleted")).drop("modification_time")
+        live.write.partitionBy("table_name").parquet(f"{folder}/records")
+        self.headers = spark.read.schema(hdr.drop("content").schema).parquet(f"{folder}/headers")
+        self.records = spark.read.schema(live.schema).parquet(f"{folder}/records")
+
+    def rows(self, table_name: str, columns: tuple[tuple[str, str], ...], keep_text: tuple[str, ...] = ()) -> DataFrame:
+        """The typed live rows of one table (:func:`decode_records`)."""
+        mine = F.col("table_name") == table_name
+        slots = self.headers.filter(mine).select("path", "modification_time", wanted_fields(columns).alias("_slots"))
+        return decode_slots(self.records.filter(mine).join(slots, "path"), columns, keep_text=keep_text)
+
+
 def file_columns(files: DataFrame) -> DataFrame:
     """Named fields of every readable file with their position among named fields."""
     return (
