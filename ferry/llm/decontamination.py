@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .word_columns import split_documents, words
+from .word_columns import split_documents, text_hash, words
 
 MOST_BROADCAST_WINDOWS = 2_000_000
 
@@ -48,6 +48,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key:
     item without words, or null, is none.  Documents without words have no hits.  Rows equal
     in key and text are one document; null keys are kept.
     """
+    return _hits(docs, benchmark, window, key, text, item, item_text).drop("_text")
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id",
+          text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``benchmark_hits`` with ``_text``, the hash of the document's text."""
     checkpoint_root(docs.sparkSession)
     items = benchmark.select(F.col(item).cast("string").alias("item"), words(F.col(item_text)).alias("w")).where(
         F.size("w") > 0).withColumn("length", F.least(F.size("w"), F.lit(window)))
@@ -88,15 +94,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key:
     )
     joined = scanned.join(hits, scanned[key].eqNullSafe(hits["_key"]) & (F.col("_text") == F.col("_same")), "left")
     return joined.select(
-        key, F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        key, scanned["_text"], F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns.
 
-    A key with several texts is removed if one of them holds a passage; null keys stay.
+    Every row is judged by its own text, whether its key is null, repeated or neither.
     """
-    hit = benchmark_hits(docs, benchmark, key=key, **options).where("n_hit > 0").select(key).distinct()
-    return docs.join(hit, key, "left_anti")
+    hit = _hits(docs, benchmark, key=key, text=text, **options).where("n_hit > 0").select(F.col(key).alias("_key"), "_text").distinct()
+    same = docs[key].eqNullSafe(hit["_key"]) & (text_hash(docs[text]) == hit["_text"])
+    return docs.join(hit, same, "left_anti")

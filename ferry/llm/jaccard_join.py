@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from .word_arrays import mix, pieces, shingles, split_words
+from .word_columns import text_hash
 
 BANDS, ROWS = 28, 5
 BLOCK = 500
@@ -165,19 +166,21 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, tolerance: float = 1e-4,
-                key: str = "doc_id", text: str = "text") -> DataFrame:
+                key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """The class of near copies of every document.
 
     Returns ``key``, class_id (the smallest key that the document is linked with, directly or
     through others), copies (documents with the same shingles, itself included) and links
     (other shingle sets with a Jaccard similarity of at least ``threshold``).  A text of fewer
     than ``size`` words is one shingle.  Texts without words are alike if they are equal; null
-    counts as empty.  Keys are integers; rows with a null key are counted as copies and get
-    the class of their shingle set, without links.  An empty table gives an empty result.
+    counts as empty.  Keys are integers and may repeat or be null; class_id is null if all keys of
+    a class are.  Columns named in ``keep`` are returned too, and then ``class``, a number of the
+    class that no other class has.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), text_hash(F.col(text)).alias("same"), *keep)
+    carried = ["id", "same", *keep]
 
     def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,17 +193,20 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, toleranc
                 keys = np.array([set_key(s) if len(s) else
                                  np.frombuffer(blake2b(text.as_py().encode(), digest_size=16).digest(), _U)
                                  for s, text in zip(sets, part.column("text"))], _U).view(np.int64)
-                yield pa.record_batch({"id": part.column("id"), "a": keys[:, 0], "b": keys[:, 1], "signature": pa.array(rows, pa.binary())})
+                yield pa.record_batch({c: part.column(c) for c in carried} | {
+                    "a": keys[:, 0], "b": keys[:, 1], "signature": pa.array(rows, pa.binary())})
 
-    prints = source.where(F.length("text") > 0).mapInArrow(printed, "id long, a long, b long, signature binary")
+    schema = ", ".join(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in carried)
+    prints = source.where(F.length("text") > 0).mapInArrow(printed, f"{schema}, a long, b long, signature binary")
     wordless = source.where(F.coalesce(F.length("text"), F.lit(0)) == 0).select(
-        "id", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(None).cast("binary").alias("signature"))
+        *carried, F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(None).cast("binary").alias("signature"))
     members = prints.unionAll(wordless).checkpoint()
     # Keys may repeat, so each shingle set gets a number of its own; below, ``id`` is that number.
     sets = members.groupBy("a", "b").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies"), F.min("signature").alias("signature")).withColumn(
+        F.min("id").alias("first"), F.min(F.struct("id", "same")).alias("one"), F.count("*").alias("copies"),
+        F.min("signature").alias("signature")).withColumn(
         "set", F.monotonically_increasing_id()).checkpoint()
-    nodes = sets.where("signature is not null and first is not null").select(F.col("set").alias("id"), "signature")
+    nodes = sets.where("signature is not null").select(F.col("set").alias("id"), "signature")
 
     width = 2 * ROWS
     bands = nodes.select("id", F.posexplode(F.array(*[
@@ -243,8 +249,9 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, toleranc
                 keys = np.array([set_key(s) for s in found], _U).view(np.int64)
                 yield pa.record_batch({"a": keys[:, 0], "b": keys[:, 1], "content": pa.array([s.tobytes() for s in found], pa.binary())})
 
-    wanted = rest.select("unit", F.explode("ids").alias("id")).join(sets.select(F.col("set").alias("id"), "first", "a", "b"), "id")
-    content = source.join(wanted.select(F.col("first").alias("id")).distinct(), "id", "left_semi").mapInArrow(
+    wanted = rest.select("unit", F.explode("ids").alias("id")).join(sets.select(F.col("set").alias("id"), "one", "a", "b"), "id")
+    texts = wanted.select(F.col("one.id").alias("of"), F.col("one.same").alias("text_hash")).distinct()
+    content = source.join(texts, F.col("id").eqNullSafe(F.col("of")) & (F.col("same") == F.col("text_hash")), "left_semi").select("text").mapInArrow(
         as_sets, "a long, b long, content binary").dropDuplicates(["a", "b"])
     to_verify = wanted.join(content, ["a", "b"]).select("unit", "id", "content").unionAll(
         rest.select("unit", F.lit(None).cast("long"), F.col("pairs")))
@@ -270,22 +277,23 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, toleranc
     classes = components(links.where("id != root").select(F.col("id").alias("node"), "root"))
     counted = links.groupBy("id").agg(F.sum("links").alias("links")).join(classes, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias("set"), "links", F.coalesce("root", "id").alias("root"))
-    found = sets.drop("signature").join(counted, "set", "left")
+    found = sets.drop("signature", "one").join(counted, "set", "left")
     smallest = found.where("root is not null").groupBy("root").agg(F.min("first").alias("class_id"))
     found = found.join(smallest, "root", "left")
-    return members.select("id", "a", "b").join(found, ["a", "b"]).select(
+    return members.select("id", *keep, "a", "b").join(found, ["a", "b"]).select(
         F.col("id").alias(key), F.coalesce("class_id", "first").alias("class_id"), "copies",
-        F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+        F.coalesce("links", F.lit(0)).cast("long").alias("links"), *keep, *([F.coalesce("root", "set").alias("class")] if keep else []))
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """Keep one document of each class, the one with the smallest key, with all its columns.
+    """Keep one document of each class, with all its columns.
 
-    Rows with a null key are kept.  Of rows that repeat a key one is kept.
+    It is the one with the smallest key; null keys come last.  Classes are formed by text
+    alone, so unlike texts under one key both stay, and equal texts without a key leave one.
     """
-    classes = near_copies(docs, key=key, **options).checkpoint()
-    repeats = classes.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").limit(1).count()
-    rest = docs.join(classes.where(F.col(key) != F.col("class_id")).select(key).distinct(), key, "left_anti").select(*docs.columns)
-    if not repeats:
-        return rest
-    return rest.where(F.col(key).isNotNull()).dropDuplicates([key]).unionAll(rest.where(F.col(key).isNull()))
+    columns = [*docs.columns, *[F.col(f"`{c}`").isNull() for c in docs.columns]]
+    numbered = docs.withColumns({"_row": F.xxhash64(*columns), "_row2": F.xxhash64(F.lit(1), *columns)})
+    first = F.min(F.struct(F.col(key).isNull(), F.col(key), "_row", "_row2")).alias("first")
+    kept = near_copies(numbered, key=key, keep=("_row", "_row2"), **options).groupBy("class").agg(first).select("first._row", "first._row2")
+    # Rows that agree in both hashes are equal in all columns.
+    return numbered.join(kept, ["_row", "_row2"], "left_semi").dropDuplicates(["_row", "_row2"]).select(*docs.columns)

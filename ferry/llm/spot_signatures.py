@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -26,6 +26,7 @@ das dem den der des die ein eine ist mit sich und von zu auf für im nicht
 au dans de des du en est et la le les par pas pour que qui sur un une
 al con del el los las no por se su y""".split()
 CHAIN = 2
+TABLE_BITS = 22  # the table of how common signatures are has 2 ** TABLE_BITS places
 _ANCHOR_HASHES = np.unique(split_words(pa.array(ANCHORS)).hashes())
 
 
@@ -143,14 +144,43 @@ def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
         "edited_fingerprint string, near_edited double, near_next double")
 
 
+def _commonness(sets: DataFrame) -> np.ndarray:
+    """How often signatures occur in all sets, on a scale of 0 to 255, by their leading bits.
+
+    Every task counts its own sets in a table of fixed size; the tables are added by slices.
+    """
+    slices = 64
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << TABLE_BITS, np.int64)
+        for batch in batches:
+            own = np.frombuffer(b"".join(batch.column("content").to_pylist()), ">u4")
+            total += np.bincount(own >> (32 - TABLE_BITS), minlength=len(total))
+        parts = np.minimum(total, 255).astype(np.uint8).reshape(slices, -1)
+        yield pa.record_batch({"slice": pa.array(range(slices), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
+                totals[at] = totals.get(at, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        levels = [np.minimum(8 * np.log2(t + 1.0), 255).astype(np.uint8).tobytes() for t in totals.values()]
+        yield pa.record_batch({"slice": pa.array(list(totals), pa.int32()), "counts": pa.array(levels, pa.binary())})
+
+    schema = "slice int, counts binary"
+    rows = sets.select("content").mapInArrow(counted, schema).repartition("slice").mapInArrow(added, schema).collect()
+    return np.frombuffer(b"".join(r["counts"] for r in sorted(rows)) or bytes(1 << TABLE_BITS), np.uint8)
+
+
 def near_fingerprints(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All fingerprints that several documents share or that are near another one.
 
     Returns fingerprint, class_id (the smallest key linked with it, directly or through others),
     copies (documents with this fingerprint) and links (other fingerprints with a Jaccard
-    similarity of at least ``threshold``).  The search is exact: with signatures ordered from
-    rare to common, two near sets share one of their first few.  Sets are grouped by such a
-    signature and by length; each length class also meets the next smaller one.
+    similarity of at least ``threshold``).  The search is exact: in any order that all sets
+    share, two near sets have one of their first few signatures in common.  The order goes from
+    rare to common, as a table of fixed size tells, so few sets meet.  Sets are grouped by such
+    a signature and by length; each length class also meets the next smaller one.
     """
     checkpoint_root(docs.sparkSession)
 
@@ -164,19 +194,19 @@ def near_fingerprints(docs: DataFrame, threshold: float = 0.8, key: str = "doc_i
         for batch in batches:
             own = [np.frombuffer(x, ">u4").astype(np.int64) for x in batch.column("content").to_pylist()]
             sizes = np.array([len(x) for x in own], np.int64)
-            yield pa.record_batch({"id": np.repeat(np.asarray(batch.column("id")), sizes), "size": np.repeat(sizes, sizes),
-                                   "signature": np.concatenate(own)})
+            few = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
+            first = [x[np.argsort(common.value[x >> (32 - TABLE_BITS)], kind="stable")[:n]] for x, n in zip(own, few) if len(x)]
+            few = np.where(sizes > 0, few, 0)
+            yield pa.record_batch({"id": np.repeat(np.asarray(batch.column("id")), few), "size": np.repeat(sizes, few),
+                                   "signature": np.concatenate([np.zeros(0, np.int64), *first])})
 
     sets = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
         signed, "key long, content binary").groupBy("content").agg(F.min("key").alias("first"), F.count("*").alias("copies")).withColumn(
         "id", F.monotonically_increasing_id()).checkpoint()
-    places = sets.select("id", "content").mapInArrow(listed, "id long, size long, signature long")
+    common = docs.sparkSession.sparkContext.broadcast(_commonness(sets))
+    places = sets.select("id", "content").mapInArrow(listed, "id long, size long, signature long").checkpoint()
     repeated = places.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1")
-    by_set = Window.partitionBy("id")
-    needed = F.ceil(threshold * F.col("size") - 1e-9)
-    first_few = places.join(repeated, "signature").select(
-        "*", F.count("*").over(by_set).alias("n"), F.row_number().over(by_set.orderBy("holders", "signature")).alias("rank")).where(
-        F.col("rank") <= F.col("n") - needed + 1)
+    first_few = places.join(repeated, "signature")
     lengths = [1]
     while lengths[-1] < 1 << 31:
         lengths.append(int(lengths[-1] / threshold) + 1)

@@ -21,11 +21,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
+def text_hash(text: Column) -> Column:
+    """A hash that tells texts under one key apart; null counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def split_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``key``, ``_text`` (a hash of the text) and ``w``, the words of each document.
 
     The words pass through a generator so that they are split once: the optimizer would
     otherwise repeat the splitting wherever they are used, even for each element of an array.
     """
-    return docs.select(F.col(key), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("_text"),
+    return docs.select(F.col(key), text_hash(F.col(text)).alias("_text"),
                        F.explode(F.array(words(F.col(text)))).alias("w"))

@@ -109,6 +109,42 @@ def test_near_copies_of_repeated_keys(spark):
         (5, 5, 1), (5, 5, 1), (6, 5, 1), (7, 5, 1)]
 
 
+def test_unlike_texts_under_one_key_and_texts_without_a_key(spark):
+    """Every row is judged by its own text."""
+    base, other, leaked = prose(21, 60), prose(22, 60), prose(23, 60)
+    near = base.rsplit(" ", 1)[0] + " new"
+    made = [(5, base, "a", "x"), (5, other, "a", "x"), (None, other, "b", "y"), (None, near, "a", "x"), (None, leaked, "a", "x"),
+            (None, leaked, "a", "x"), (7, leaked + " end", "a", "x"), (None, None, "a", "x"), (None, None, "a", None)]
+    docs = spark.createDataFrame(made, SCHEMA)
+    kept = drop_near_copies(docs)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.where("text is not null").collect()) == sorted([(5, base), (5, other), (7, leaked + " end")])
+    assert kept.where("text is null").count() == 1 and kept.columns == docs.columns
+    items = spark.createDataFrame([("q", leaked[:150])], "item_id string, text string")
+    clean = remove_contaminated(docs.union(spark.createDataFrame([(7, "harmless", "a", "x")], SCHEMA)), items).collect()
+    assert sorted(r["text"] or "" for r in clean) == sorted(["", "", base, other, other, near, "harmless"])
+
+
+def test_near_copies_are_found_as_a_plain_comparison_finds_them(spark):
+    """Documents with more and more changed words: every pair at 0.8 or above is linked."""
+    def shingles(text):
+        words = text.split(" ")
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    texts = []
+    for family in range(12):
+        words = prose(family + 50, 240).split(" ")
+        for changes in range(10):
+            draw = random.Random(family * 10 + changes)
+            edited = list(words)
+            for _ in range(changes):
+                edited[draw.randrange(240)] = "changed"
+            texts.append(" ".join(edited))
+    sets = [shingles(t) for t in texts]
+    want = [sum(len(a & b) >= 0.8 * len(a | b) for b in {frozenset(x) for x in sets} - {frozenset(a)}) for a in sets]
+    got = {r["doc_id"]: r["links"] for r in near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert sum(want) > 200 and sum(got.values()) >= 0.99 * sum(want) and all(got[i] <= n for i, n in enumerate(want))
+
+
 def test_license_notices(spark, none):
     texts = ["All  rights reserved. CC-BY x", "licensed, under THE apache\nlicense version 2.0", None, "", "by cc", "the license version"]
     out = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
