@@ -9,7 +9,7 @@ ruled out sets that cannot reach the asked similarity.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from .jaccard_join import BLOCK, _groups, _roots, _starts, components, shared_counts
+from .stored import stored_steps
 from .word_arrays import mix, pieces, split_words
 
 # Common function words of English, German, French and Spanish.
@@ -183,6 +184,11 @@ def near_fingerprints(docs: DataFrame, threshold: float = 0.8, key: str = "doc_i
     a signature and by length; each length class also meets the next smaller one.
     """
     checkpoint_root(docs.sparkSession)
+    with stored_steps(docs.sparkSession, "near-fingerprints") as store:
+        return store(_near_fingerprints(docs, threshold, key, text, store))
+
+
+def _near_fingerprints(docs: DataFrame, threshold: float, key: str, text: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,24 +206,24 @@ def near_fingerprints(docs: DataFrame, threshold: float = 0.8, key: str = "doc_i
             yield pa.record_batch({"id": np.repeat(np.asarray(batch.column("id")), few), "size": np.repeat(sizes, few),
                                    "signature": np.concatenate([np.zeros(0, np.int64), *first])})
 
-    sets = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
+    sets = store(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
         signed, "key long, content binary").groupBy("content").agg(F.min("key").alias("first"), F.count("*").alias("copies")).withColumn(
-        "id", F.monotonically_increasing_id()).checkpoint()
+        "id", F.monotonically_increasing_id()))
     common = docs.sparkSession.sparkContext.broadcast(_commonness(sets))
-    places = sets.select("id", "content").mapInArrow(listed, "id long, size long, signature long").checkpoint()
+    places = store(sets.select("id", "content").mapInArrow(listed, "id long, size long, signature long"))
     repeated = places.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1")
     first_few = places.join(repeated, "signature")
     lengths = [1]
     while lengths[-1] < 1 << 31:
         lengths.append(int(lengths[-1] / threshold) + 1)
     length = F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in lengths]), lambda x: x <= F.col("size")))
-    grouped = first_few.select("id", "signature", length.alias("own")).select(
-        "id", "signature", "own", F.explode(F.array("own", F.col("own") + 1)).alias("length")).checkpoint()
+    grouped = store(first_few.select("id", "signature", length.alias("own")).select(
+        "id", "signature", "own", F.explode(F.array("own", F.col("own") + 1)).alias("length")))
     # Of signatures with the same holders one is enough.
     groups = grouped.groupBy("signature", "length").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("y"),
         F.max("own").alias("longest")).where("n > 1 and longest = length").groupBy("length", "n", "x", "y").agg(F.min("signature").alias("signature"))
-    members = grouped.join(groups, ["signature", "length"]).select("id", "n", F.xxhash64("signature", "length").alias("group")).checkpoint()
+    members = store(grouped.join(groups, ["signature", "length"]).select("id", "n", F.xxhash64("signature", "length").alias("group")))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     units = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
@@ -250,8 +256,8 @@ def near_fingerprints(docs: DataFrame, threshold: float = 0.8, key: str = "doc_i
                 yield pa.record_batch({"id": ids[linked], "links": np.bincount(ends, minlength=len(ids))[linked].astype(np.int64),
                                        "root": ids[roots[linked]]})
 
-    links = rows.select("unit", "id", "side", "group", "groups", "content").repartition("unit").sortWithinPartitions("unit", "id").mapInArrow(
-        compared, "id long, links long, root long").checkpoint()
+    links = store(rows.select("unit", "id", "side", "group", "groups", "content").repartition("unit").sortWithinPartitions("unit", "id").mapInArrow(
+        compared, "id long, links long, root long"))
     classes = components(links.where("id != root").select(F.col("id").alias("node"), "root"))
     found = sets.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
         classes, F.col("id") == F.col("node"), "left").where("copies > 1 or links > 0").withColumn("root", F.coalesce("root", "id"))
