@@ -22,7 +22,7 @@ from .quality_ranking import CUT_SCORE, score_quality, train_quality
 from .samples import held_out
 from .shuffle_shards import assign_shards
 from .source_mix import mix_sources
-from .spot_signatures import fingerprint_documents, near_fingerprints
+from .spot_signatures import fingerprint_documents, near_fingerprints, with_classes
 from .token_store import read_store, write_store
 from .toxic_spans import tag_toxic_spans, train_spans
 from .whitening import fit_whitening, on_grid, whiten
@@ -81,10 +81,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness and the class of near documents."""
     docs = read_table(spark, data_dir, "documents")
-    return fingerprint_documents(docs).join(near_fingerprints(docs), "fingerprint", "left").select(
+    return with_classes(fingerprint_documents(docs), near_fingerprints(docs)).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
-        F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("copies"),
-        F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+        "class_id", "copies", "links")
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

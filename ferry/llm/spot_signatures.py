@@ -27,6 +27,7 @@ das dem den der des die ein eine ist mit sich und von zu auf für im nicht
 au dans de des du en est et la le les par pas pour que qui sur un une
 al con del el los las no por se su y""".split()
 CHAIN = 2
+MOST_BROADCAST_CLASSES = 1_000_000  # rows of 48 bytes
 TABLE_BITS = 22  # the table of how common signatures are has 2 ** TABLE_BITS places
 _ANCHOR_HASHES = np.unique(split_words(pa.array(ANCHORS)).hashes())
 
@@ -264,3 +265,17 @@ def _near_fingerprints(docs: DataFrame, threshold: float, key: str, text: str, s
     smallest = found.groupBy("root").agg(F.min("first").alias("class_id"))
     return found.join(smallest, "root").select(
         F.lower(F.hex("content")).alias("fingerprint"), "class_id", "copies", F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+
+
+def with_classes(rows: DataFrame, near: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Add class_id, copies and links from ``near_fingerprints`` to rows with a ``fingerprint``.
+
+    Fingerprints are long, so they meet by two hashes; while their number allows, the classes go
+    to the rows and not the other way round.
+    """
+    hashes = {"_h": F.xxhash64("fingerprint"), "_h2": F.xxhash64(F.lit(1), "fingerprint")}
+    known = near.withColumns(hashes).drop("fingerprint")
+    known = F.broadcast(known) if near.count() <= MOST_BROADCAST_CLASSES else known
+    found = rows.withColumns(hashes).join(known, ["_h", "_h2"], "left")
+    return found.withColumns({"class_id": F.coalesce("class_id", key), "copies": F.coalesce("copies", F.lit(1)).cast("long"),
+                              "links": F.coalesce("links", F.lit(0)).cast("long")}).drop("_h", "_h2")
