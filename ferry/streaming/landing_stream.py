@@ -18,6 +18,9 @@ the same rows again, which changes nothing, so no file is applied twice.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +42,16 @@ def _empty(spark: SparkSession, spec: L.TableSpec) -> DataFrame:
     return spark.createDataFrame([], T.StructType(fields))
 
 
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at a path, or None if there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def merge_ordered(state: DataFrame, source: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Merge source rows (with lineage) into a state that keeps lineage.
 
@@ -88,6 +101,8 @@ class StagingSink:
         files = batch.join(good_paths, "path", "left_semi")
         for name, layout in sorted(layouts.items()):
             spec = L.spec_for_table(name, layout)
+            if name not in L.PRESETS:
+                spec = self._fixed_columns(spec)
             rows = L.table_rows(files, name, spec)
             key = spec.key
             ledger = rows.groupBy("_path").agg(
@@ -117,6 +132,16 @@ class StagingSink:
              .partitionBy("table_name", LD.SOURCE_FILE).parquet(f"{self.root}/{LEDGER}"))
         batch.unpersist()
 
+    def _fixed_columns(self, spec: L.TableSpec) -> L.TableSpec:
+        """The columns that the table's first file gave it; later files never change them."""
+        path = f"{self.root}/layouts/{spec.staging}"
+        first = _written(self.spark, path)
+        if first is None:
+            self.spark.createDataFrame(list(spec.columns), "name string, type string").coalesce(1).write.parquet(path)
+            return spec
+        types = {r["name"]: r["type"] for r in first.collect()}
+        return replace(spec, columns=tuple(types.items()))
+
     def summary(self) -> DataFrame:
         spark = self.spark
         ledger = spark.read.parquet(f"{self.root}/{LEDGER}")
@@ -129,10 +154,8 @@ class StagingSink:
             if self.store.exists(spec.staging):
                 n = self.store.read(spec.staging).count()
             else:
-                try:
-                    n = spark.read.parquet(f"{self.root}/staging/{spec.staging}").count()
-                except Exception:
-                    n = 0
+                appended = _written(spark, f"{self.root}/staging/{spec.staging}")
+                n = appended.count() if appended is not None else 0
             sizes.append((name, n))
         size_df = spark.createDataFrame(sizes, "table_name string, rows_after bigint")
         return applied.join(size_df, "table_name", "left").select(
