@@ -189,3 +189,34 @@ def json_value(value: Column, field_type: Column) -> Column:
     """
     quoted = F.concat(F.lit('"'), F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"'))
     return F.coalesce(F.when(field_type.isin("N", "L"), value).otherwise(quoted), F.lit("null"))
+
+
+def source_text(raw: Column) -> Column:
+    """A field's bytes as characters, without spaces and NULs around them; NULL if nothing is left."""
+    return F.nullif(F.regexp_replace(F.decode(raw, "ISO-8859-1"), "^[ \\x00]+|[ \\x00]+$", ""), F.lit(""))
+
+
+def _plain_number(number: Column) -> Column:
+    """Equal text for equal numbers: no zeros in front or behind, and no sign of zero."""
+    bare = F.regexp_replace(number, r"^(-?)0*([0-9]*)(?:[.]([0-9]*?)0*)?$", "$1$2.$3")
+    return F.when(bare == "-.", ".").otherwise(bare)
+
+
+def loss_reason(source: Column, field_type: Column, width: Column, decimals: Column) -> Column:
+    """Why decoding alters or drops a field's :func:`source_text`; NULL if it does not.
+
+    CHARACTERS: it has characters that cleaning deletes.  NUMBER, DATE, LOGICAL: it is not
+    written as such a value, or reads as NULL or as another number.
+    """
+    number = F.when(decimals == 0, decode_integer(source).cast("string")).otherwise(decode_decimal(source, width, decimals).cast("string"))
+    # Most numbers are written in full and fit; only the others are decoded to compare them.
+    dot = F.instr(source, ".")
+    whole = F.length(F.translate(F.when(dot > 0, F.substring(source, F.lit(1), dot - 1)).otherwise(source), "-", ""))
+    fits = (whole <= F.least(width - decimals, F.lit(18))) & ((dot == 0) | (F.length(source) - dot <= F.least(decimals, F.lit(6))))
+    kept = source.rlike("^-?[0-9]+([.][0-9]*)?$") & fits | source.rlike(r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)$") & (_plain_number(number) == _plain_number(source))
+    return (
+        F.when(source.rlike(r"[^\x20-\x7E]"), "CHARACTERS")
+        .when((field_type == "N") & ~F.coalesce(kept, F.lit(False)), "NUMBER")
+        .when((field_type == "D") & decode_date(source).isNull(), "DATE")
+        .when((field_type == "L") & decode_logical(source).isNull(), "LOGICAL")
+    )

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ..functions import decode as D
 from ..operators import landing as L
+from ..operators.running_profile import ProfileStore, profile_by_day
+from ..session import run_folder
 from ..sources import dbf
 from ..sources.memo import memo_texts
-from ..sources.tables import landing_files, read_table
+from ..sources.tables import all_exports, landing_files, read_table
 
 
 def dbf_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +196,27 @@ def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def dbf_memo_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long texts that memo fields of the branch exports point to, from the memo files."""
     return memo_texts(read_table(spark, data_dir, "branch_files"))
+
+
+def decode_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source values of all exports that decoding alters or drops, with the reason and their number."""
+    fields = dbf.cleaned_fields(all_exports(spark, data_dir)).select(
+        dbf.table_name_of(F.substring_index("path", "/", -1)).alias("table_name"), F.upper("field_name").alias("field_name"),
+        "field_type", "width", "decimals", D.source_text(F.col("raw")).alias("source_text"))
+    # Values repeat a lot, so each is judged once.  The array function keeps the decoders out of
+    # generated code, which they would make too large to compile.
+    values = fields.where(F.col("source_text").isNotNull()).groupBy(fields.columns).agg(F.count(F.lit(1)).alias("n"))
+    reason = F.transform(F.array(F.struct("source_text", "field_type", "width", "decimals")), lambda v: D.loss_reason(
+        v["source_text"], v["field_type"], v["width"], v["decimals"]))
+    return values.select("*", F.explode(reason).alias("reason")).where(F.col("reason").isNotNull()).groupBy(
+        "table_name", "field_name", "source_text", "reason").agg(F.sum("n").alias("n_values"))
+
+
+def running_profile(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The profile of every exported field over all files so far, for each day with files.
+
+    File profiles are kept in ``state_dir``; a later call with the same folder reads only new files.
+    """
+    store = ProfileStore(spark, state_dir or run_folder(spark, "profiles"))
+    store.add(all_exports(spark, data_dir))
+    return profile_by_day(store.profiles())
