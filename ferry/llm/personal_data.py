@@ -1,8 +1,8 @@
 """Personal data and credentials in texts, by patterns and weak supervision.
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow fixed patterns.
-Credentials do not: every long run of letters and digits is a candidate, and three
-labelers vote on it: a pattern for its shape, a list of names such as "token" before it,
+Credentials do not: every long run of letters and digits is a candidate, and so is what a
+name such as "password" is set to, if it is quoted or holds a digit.  Three labelers vote on it: a pattern for its shape, a list of names such as "token" before it,
 and the signs around it.  Expectation-maximisation estimates how reliable each labeler is
 from how the votes agree over the whole corpus.  The resulting probabilities train the
 final classifier, which also knows lengths and shapes.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,15 +26,22 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
 CREDENTIAL_NAMES = ["token", "secret", "password", "passwd", "key", "apikey", "credential", "bearer", "auth"]
+_LONG_RUN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+# The first look back is short and rules out nearly all places.
+_ASSIGNED = (r"(?<=[=:][\x20\x22']{0,2})(?<=(?i:" + "|".join(CREDENTIAL_NAMES) + r")[\x22']?\x20?[=:]\x20?[\x22']?)"
+             r"(?:(?<=[\x22'])|(?=[^\s\x22',;0-9]*+[0-9]))[^\s\x22',;]{6,}+")
+_CANDIDATE = f"{_LONG_RUN}|{_ASSIGNED}"
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 _FEATURES = ["shape", "name", "signs", "size", "hexadecimal"]
 
 
-def _matches(text: Column, pattern: str, possible: Column) -> Column:
-    """All matches from left to right: start, end (code points), value and the text before."""
+def _matches(text: Column, pattern: str, possible: Column, valid: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """All valid matches from left to right: start, end (code points), value and the text before.
+
+    Adding a span copies those before it, so matches that fail are never added.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
@@ -43,7 +51,8 @@ def _matches(text: Column, pattern: str, possible: Column) -> Column:
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
                         F.substring(pair["gap"], -24, 24).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        spans = F.when(valid(pair["value"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     pairs = F.filter(F.arrays_zip(between.alias("gap"), found.alias("value")), lambda p: p["value"].isNotNull())
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
@@ -60,13 +69,13 @@ def find_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
     value = F.col("_text")
     has_digit = value.rlike("[0-9]")
     found = source.select(
-        key, _matches(value, _EMAIL, F.contains(value, F.lit("@"))).alias("email"), _matches(value, _IP, has_digit).alias("ip"),
-        _matches(value, _CARD, has_digit).alias("card"), _matches(value, _PHONE, F.contains(value, F.lit("+"))).alias("phone"),
-        _matches(value, _CANDIDATE, has_digit).alias("candidates"))
+        key, _matches(value, _EMAIL, F.contains(value, F.lit("@"))).alias("email"),
+        _matches(value, _IP, has_digit, lambda v: v.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")).alias("ip"),
+        _matches(value, _CARD, has_digit, lambda v: F.length(_digits(v)).between(13, 19) & F.call_function("luhn_check", _digits(v))).alias("card"),
+        _matches(value, _PHONE, F.contains(value, F.lit("+")), lambda v: F.length(_digits(v)).between(9, 15)).alias("phone"),
+        _matches(value, _CANDIDATE, value.rlike("[0-9=:]")).alias("candidates"))
     return found.select(
-        key, "email", F.filter("ip", lambda s: s["value"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")).alias("ip"),
-        F.filter("card", lambda s: F.length(_digits(s["value"])).between(13, 19) & F.call_function("luhn_check", _digits(s["value"]))).alias("card"),
-        F.filter("phone", lambda s: F.length(_digits(s["value"])).between(9, 15)).alias("phone"),
+        key, "email", "ip", "card", "phone",
         F.transform("candidates", lambda s: F.struct(
             s["start"], s["end"],
             s["value"].rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{20,})$").cast("int").alias("shape"),

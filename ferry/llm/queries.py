@@ -109,7 +109,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.concat(*[F.transform(k, lambda s: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in kinds]), ",")
 
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:4]],
-                        F.sha2(written(KINDS[:4]), 256).alias("base_sha256"), written(KINDS).alias("spans"))
+                        F.sha2(written(KINDS[:4]), 256).alias("base_sha256"), written(KINDS).alias("spans"),
+                        sum(F.size(k) for k in KINDS).cast("long").alias("n_found"))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

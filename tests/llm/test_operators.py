@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -165,6 +166,23 @@ def test_personal_data(spark, none):
     assert not out[3]["email"] and not out[4]["secret"] and find_personal_data(none).count() == 0
 
 
+def test_short_credentials_and_long_lists_of_numbers(spark):
+    """The credentials are invented.  Twice as many numbers take about twice as long."""
+    texts = ['password = "Winter2024"', "token: abc123, other", "the key: simple words", 'secret="onlyletters" x', "auth = plain"] * 4
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["secret"]] for r in find_personal_data(docs).collect()}
+    assert [out[i] for i in range(5)] == [["Winter2024"], ["abc123"], [], ["onlyletters"], []]
+
+    def seconds(n):
+        text = " x ".join(str(i % 9000 + 10) for i in range(n))
+        start = time.monotonic()
+        assert not find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["card"]
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(80_000) < 20
+
+
 def test_fingerprints(docs, none, rows):
     out = fingerprint_documents(docs, partitions=3).collect()
     assert len(out) == len(rows) and all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in out)
