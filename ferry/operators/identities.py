@@ -80,3 +80,26 @@ def same_person(rows: DataFrame) -> DataFrame:
         "id", F.coalesce("v", "id").alias("person_id"))
     return people.join(people.groupBy("person_id").agg(F.count(F.lit(1)).alias("ids")), "person_id").select(
         "id", "person_id", "ids")
+
+
+def move_orders(orders: DataFrame, ids: DataFrame, key: str = "CUST_ID") -> DataFrame:
+    """All orders with the person's id for the customer's; unknown and NULL ids stay."""
+    moved = orders.join(ids, key, "left").withColumn(key, F.coalesce("person_id", key))
+    return moved.select(*orders.columns)
+
+
+def merge_rows(rows: DataFrame, ids: DataFrame, orders: DataFrame, key: str = "CUST_ID") -> DataFrame:
+    """One row for each person in ``ids`` (``key``, person_id): its ids, its orders and, in each other
+    column, the value of the smallest id that has one.  Empty text counts as no value.
+
+    Orders are counted by customer first, so a customer with many orders costs one row.
+    """
+    counts = ids.join(orders.groupBy(key).agg(F.count(F.lit(1)).alias("n")), key, "left").groupBy("person_id").agg(
+        F.sort_array(F.collect_set(key)).alias("merged_ids"), F.coalesce(F.sum("n"), F.lit(0)).alias("orders"))
+
+    def surviving(name: str, kind: str) -> Column:
+        has_value = F.col(name).isNotNull() & (F.col(name) != "" if kind == "string" else F.lit(True))
+        return F.min(F.when(has_value, F.struct(key, name)))[name].alias(name)
+
+    values = rows.join(ids, key).groupBy("person_id").agg(*[surviving(c, t) for c, t in rows.dtypes if c != key])
+    return counts.join(values, "person_id").withColumnRenamed("person_id", key)

@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from ferry.operators.history import row_versions
-from ferry.operators.identities import same_person
+from ferry.operators.identities import merge_rows, move_orders, same_person
 from tests.compare import spark_rows
 
 DAY = [dt.datetime(2026, 1, d) for d in range(1, 8)]
@@ -45,3 +45,16 @@ def test_people_without_links_or_rows(spark):
     schema = "id bigint, phone string, email string"
     assert spark_rows(same_person(spark.createDataFrame([(7, None, None)], schema))) == [(7, 7, 1)]
     assert spark_rows(same_person(spark.createDataFrame([], schema))) == []
+
+
+def test_people_are_merged_with_their_orders(spark):
+    # Made-up customers: 1, 2 and 5 are one person.
+    rows = spark.createDataFrame([(5, "Eve", "", True), (2, "", "Oslo", None), (1, None, "Rome", None), (1, None, "Bern", None), (3, "Cy", "", False), (None, "x", "y", None)],
+                                 "CUST_ID bigint, NAME string, CITY string, ACTIVE boolean")
+    ids = spark.createDataFrame([(1, 1), (2, 1), (5, 1), (3, 3)], "CUST_ID bigint, person_id bigint")
+    orders = spark.createDataFrame([(10, 5), (11, 5), (12, 1), (13, 9), (14, None), (14, None)], "ORDER_ID bigint, CUST_ID bigint")
+    merged = merge_rows(rows, ids, orders)
+    assert sorted(map(tuple, merged.collect())) == [(1, [1, 2, 5], 3, "Eve", "Bern", True), (3, [3], 0, "Cy", None, False)]
+    moved = move_orders(orders, ids)
+    assert sorted((r["ORDER_ID"], r["CUST_ID"] or 0) for r in moved.collect()) == [(10, 1), (11, 1), (12, 1), (13, 9), (14, 0), (14, 0)]
+    assert sorted(map(str, move_orders(moved, ids).collect())) == sorted(map(str, moved.collect()))
