@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.decode import clean_text, decode_integer, field_value, typed
+from ..functions.decode import clean_text, decode_integer, typed
 from ..sources import dbf
-from .landing import LINEAGE, key_column_expr
+from .landing import LINEAGE, field_values, key_column_expr
 
 SOURCE_ORDER = ("_modified", "_path", "_recno")
 LINEAGE_TYPES = (("_modified", "timestamp_ntz"), ("_path", "string"), ("_recno", "bigint"))
@@ -150,7 +150,7 @@ def rejected_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max(fault).alias("reason")).filter(F.col("reason").isNotNull())
 
     key, record = F.col("_key"), F.col("record")
-    value = typed(field_value(clean_text(dbf.field_raw(record, key)), key["field_type"], key["width"], key["decimals"]), "bigint")
+    value = typed(field_values(F.array(key), record)[0]["value"], "bigint")
     named = F.filter("fields", lambda f: f["field_name"].isNotNull())
     rejected = (
         dbf.records(status, extra=["fields", "key_column", "_key"])
