@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as Q
 from ..operators.audit import AuditStore
+from ..operators.incremental import run_new_days
+from ..operators.quality_runs import QualityRuns
 from ..session import run_folder
-from ..sources.tables import read_table
-from .staging import KEYS, staging_tables
+from ..sources.tables import all_exports, read_table
+from .staging import KEYS, STAGING, staging_state, staging_tables
 
 
 def _rules(spark: SparkSession, data_dir: str):
@@ -98,6 +100,18 @@ def rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_quality(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Load all exports day by day and show every check's count before and after each load.
+    A later call with the same ``state_dir`` continues with new files."""
+    rules_df, rules = _rules(spark, data_dir)
+    state = staging_state(spark, data_dir, state_dir, "daily-quality")
+    bad = Q.invalid_rule_rows(spark, rules_df, rules, staging_tables(spark, data_dir))
+    state.audit.append_errors(state.audit.new_run_id(), Q.invalid_rule_errors(bad))
+    checks = QualityRuns(rules, STAGING)
+    run_new_days(state, all_exports(spark, data_dir), follow_ups=[checks])
+    return checks.log(state)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staging table: repeated key values and surplus rows."""
     return Q.duplicate_keys(staging_tables(spark, data_dir), KEYS)
