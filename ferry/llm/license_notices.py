@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .word_columns import split_documents
@@ -41,7 +41,7 @@ TEMPLATES = [
 
 
 def _texts(values: list[str]) -> Column:
-    return F.array(*[F.lit(v) for v in values])
+    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 
 def _phrase_places(words_: Column, phrases: dict[str, str]) -> Column:
@@ -57,6 +57,37 @@ def _phrase_places(words_: Column, phrases: dict[str, str]) -> Column:
     return F.concat(*places)
 
 
+def _ordered(words_: set[str], counts: dict[str, int]) -> list[str]:
+    """Words from rare to common; words equally frequent by name."""
+    return sorted(words_, key=lambda w: (counts.get(w, 0), w))
+
+
+def prefix_table(spark: SparkSession, templates: list[tuple[str, str]], counts: dict[str, int], containment: float) -> DataFrame:
+    """The rarest words of each template, one row each.  A matching block holds at least one.
+
+    Columns: word, earlier (the template's rarer words), own (all its words), needed (how many
+    a block must hold) and label.
+    """
+    rows = []
+    for label, template in templates:
+        own = _ordered(set(template.split(" ")), counts)
+        needed = math.ceil(containment * len(own) - 1e-9)
+        rows += [F.struct(F.lit(own[i]).alias("word"), _texts(own[:i]).alias("earlier"), _texts(own).alias("own"),
+                          F.lit(needed).alias("needed"), F.lit(label).alias("label")) for i in range(len(own) - needed + 1)]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def may_match(block: Column, word: Column) -> Column:
+    """Whether a block and a template that share ``word`` can share enough words.
+
+    Both are in the same order.  Length filter: the block has as many words as needed.
+    Positional filter: so it has from ``word`` on, as a pair is compared at its first common
+    word only.
+    """
+    from_word = F.size(block) - F.array_position(block, word) + 1
+    return (F.size(block) >= F.col("needed")) & (from_word >= F.col("needed")) & ~F.arrays_overlap(block, F.col("earlier"))
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templates: list[tuple[str, str]] | None = None,
                   containment: float = 0.9, key: str = "doc_id", text: str = "text") -> DataFrame:
     """License phrases and notices of each document.
@@ -64,31 +95,27 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     Returns ``key``, n_words, n_base (places of phrases), first_word and last_word (their
     smallest and largest start; null without any), base_labels and labels (sorted arrays),
     and score: 1 with a phrase, else the largest containment of a matching template, else 0.
-    Blocks are runs of words twice as long as the longest template, each starting in the
-    middle of the one before.  Null and empty texts have no words and no labels.  Rows equal
-    in key and text are one document.
+
+    Blocks are runs of words three times as long as the longest template, starting one such
+    length apart.  A notice is thus found wherever it stands, even with as many words inserted
+    as the longest template has.  Null and empty texts have no words and no labels, and an
+    empty table gives an empty result.  Rows equal in key and text are one document.
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES
     split_docs = split_documents(docs, key, text)
-    vocabulary = sorted({w for _, t in templates for w in t.split(" ")})
-    counts = dict(split_docs.select(F.explode(F.array_intersect("w", _texts(vocabulary))).alias("word"))
+    vocabulary = {w for _, t in templates for w in t.split(" ")}
+    counts = dict(split_docs.select(F.explode(F.array_intersect("w", _texts(sorted(vocabulary)))).alias("word"))
                   .groupBy("word").count().collect())
-
-    starts = []  # (word, template number, words before it, number of words needed, all words, label)
-    for number, (label, template) in enumerate(templates):
-        own = sorted(set(template.split(" ")), key=lambda w: (counts.get(w, 0), w))
-        needed = math.ceil(containment * len(own) - 1e-9)
-        starts += [(w, number, own[:i], needed, own, label) for i, w in enumerate(own[: len(own) - needed + 1])]
-    prefixes = docs.sparkSession.range(1).select(F.explode(F.array(*[
-        F.struct(F.lit(w).alias("word"), (_texts(before) if before else F.array().cast("array<string>")).alias("earlier"),
-                 F.lit(needed).alias("needed"), _texts(own).alias("own"), F.lit(label).alias("label"))
-        for w, _, before, needed, own, label in starts])).alias("p")).select("p.*")
-
-    rare = _texts(sorted({s[0] for s in starts}))
-    half = max(len(t.split(" ")) for _, t in templates)
-    blocks = F.when(F.arrays_overlap("w", rare), F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("w"), F.lit(1)), F.lit(half)),
-        lambda i: F.array_distinct(F.slice("w", i, 2 * half))))
+    prefixes = prefix_table(docs.sparkSession, templates, counts, containment)
+    limits = prefixes.agg(F.collect_set("word").alias("words"), F.min("needed").alias("least")).first()
+    probes = _texts(_ordered(set(limits["words"]), counts))
+
+    # Only template words can be shared, so a block is its template words from rare to common.
+    step = max(len(t.split(" ")) for _, t in templates)
+    blocks = F.when(F.arrays_overlap("w", probes), F.filter(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("w"), F.lit(1)), F.lit(step)),
+        lambda i: F.array_intersect(_texts(_ordered(vocabulary, counts)), F.slice("w", i, 3 * step))),
+        lambda block: F.size(block) >= limits["least"]))
     found = split_docs.select(key, "_text", F.size("w").cast("long").alias("n_words"),
                               _phrase_places(F.col("w"), phrases).alias("places"), blocks.alias("blocks"))
     summed = found.select(
@@ -96,12 +123,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
         F.array_min("places.start").cast("long").alias("first_word"), F.array_max("places.start").cast("long").alias("last_word"),
         F.array_sort(F.array_distinct(F.coalesce("places.label", F.array().cast("array<string>")))).alias("base_labels"), "blocks")
     tokens = summed.select("*", F.explode_outer("blocks").alias("block")).drop("blocks").select(
-        "*", F.explode_outer(F.array_intersect("block", rare)).alias("word"))
-    # A pair of block and template is compared at its first common word only.  The length
-    # filter and the words left after that one bound what the block can still reach.
+        "*", F.explode_outer(F.array_intersect("block", probes)).alias("word"))
     shared = F.size(F.array_intersect("block", "own"))
-    matched = (F.size("block") >= F.col("needed")) & (F.size("own") - F.size("earlier") >= F.col("needed")) & ~F.arrays_overlap(
-        "block", "earlier") & (shared >= F.col("needed"))
+    matched = F.when(may_match(F.col("block"), F.col("word")), shared >= F.col("needed"))
     compared = tokens.join(F.broadcast(prefixes), "word", "left").withColumn("matched", F.coalesce(matched, F.lit(False)))
     base = ["n_words", "n_base", "first_word", "last_word", "base_labels"]
     return (
