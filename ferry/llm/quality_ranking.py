@@ -102,13 +102,20 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs_for_each: int
 def cut_between(margins: DataFrame, n_below: int, n: int, accuracy: int = 10_000) -> float:
     """The middle between the ``n_below``-th smallest of ``n`` margins and the next one.
 
-    Approximate quantiles enclose the place; only the margins between them are fetched.
+    Approximate quantiles enclose the place more and more closely, until at most ``accuracy``
+    different margins lie between them.  Those are fetched with their counts.
     """
-    around = [max(0.0, n_below / n - 3 / accuracy), min(1.0, (n_below + 1) / n + 3 / accuracy)]
-    low, high = margins.agg(F.percentile_approx("margin", around, accuracy)).first()[0]
-    before = margins.where(F.col("margin") < low).count()
-    near = np.sort([r["margin"] for r in margins.where(F.col("margin").between(low, high)).collect()])
-    return float(near[n_below - before - 1 : n_below - before + 1].mean())
+    near, before, inside, different = margins, 0, n, accuracy + 1
+    while different > accuracy:
+        rank = n_below - before
+        around = [max(0.0, rank / inside - 3 / accuracy), min(1.0, (rank + 1) / inside + 3 / accuracy)]
+        low, high = near.agg(F.percentile_approx("margin", around, accuracy)).first()[0]
+        near = margins.where(F.col("margin").between(low, high))
+        before = margins.where(F.col("margin") < low).count()
+        inside, different = near.agg(F.count("margin"), F.count_distinct("margin")).first()
+    values = sorted(near.groupBy("margin").count().collect())
+    reached = before + np.cumsum([r["count"] for r in values])
+    return float(np.mean([values[np.searchsorted(reached, rank)]["margin"] for rank in (n_below, n_below + 1)]))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, most_of_a_label: int = 5000, label: str = "quality",
