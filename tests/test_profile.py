@@ -109,3 +109,16 @@ def test_suggested_rules_hold_with_their_support(spark, small_dir):
         }[r["rule_type"]]
         assert abs(r["support"] - sum(map(accepts, column)) / len(column)) < 1e-9, r
         assert r["rule_type"] != "range" or not r["column_name"].endswith("_ID")
+
+
+def test_key_candidates_plan_stays_small(spark, monkeypatch):
+    # Made-up rows: "id" names each row but for one exact copy; a and b do so together.
+    df = spark.range(400).selectExpr("id", "id % 20 AS a", "id div 20 AS b", "IF(id % 2 = 0, NULL, 'x') AS c",
+                                     *[f"1 AS k{i}" for i in range(12)])
+    df = df.union(df.filter("id = 7"))
+    plans = []
+    collect = type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: plans.append(len(self._jdf.queryExecution().analyzed().toString())) or collect(self))
+    found = {(tuple(r["columns"]), r["size"]) for r in collect(P.key_candidates(df, "made_up"))}
+    assert found == {(("id",), 1), (("a", "b"), 2)}
+    assert max(plans) < 60_000
