@@ -18,6 +18,7 @@ the same rows again, which changes nothing, so no file is applied twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
@@ -88,33 +89,32 @@ class StagingSink:
         bad = batch.filter(F.col("length") < dbf.HEADER_MIN).select("path")
         self.audit.append_errors(self.run_id, bad.select(
             F.lit("STREAM_FILE").alias("context"), F.concat(F.lit("Unreadable file skipped: "), "path").alias("error")))
-        batch = batch.filter(F.col("length") >= dbf.HEADER_MIN)
-        batch = batch.persist()
-        layouts = L.first_file_layouts(batch)
-        status = LD.key_status(batch).select("path", "table_name", "key_column",
-                                             (F.col("key_column").isNull() | F.col("_key").isNotNull()).alias("ok"))
+        # Files are cut into records once for all tables; no later step sees a whole file.
+        folder = f"{self.root}/batches/{uuid.uuid4().hex[:12]}"
+        framed = L.FramedTables(batch, folder)
+        layouts = L.header_layouts(framed.headers)
+        status = LD.header_keys(framed.headers).withColumn("ok", F.col("key_column").isNull() | F.col("_key").isNotNull())
         missing = status.filter(~F.col("ok"))
         self.audit.append_errors(self.run_id, missing.select(
             F.lit("STREAM_FILE").alias("context"),
             F.format_string("Key column %s missing; file skipped: %s", F.col("key_column"), F.col("path")).alias("error")))
-        good_paths = status.filter("ok").select("path")
-        files = batch.join(good_paths, "path", "left_semi")
+        framed.headers = status.filter("ok").select(*framed.headers.columns)
         for name, layout in sorted(layouts.items()):
             spec = L.spec_for_table(name, layout)
             if name not in L.PRESETS:
                 spec = self._fixed_columns(spec)
-            rows = L.table_rows(files, name, spec)
             key = spec.key
-            ledger = rows.groupBy("_path").agg(
+            counted = tuple(c for c in spec.columns if c[0] == key) or spec.columns[:1]
+            ledger = framed.rows(name, counted).groupBy("_path").agg(
                 F.count(F.lit(1)).alias("rows_read"),
                 F.count_if(F.col(key).isNull() if key else F.lit(False)).alias("rejected"))
             # Files of this table with no live rows still count as applied.
-            table_files = files.filter(dbf.table_name_of(F.substring_index("path", "/", -1)) == name).select(
-                F.col("path").alias("_path"))
+            table_files = framed.headers.filter(F.col("table_name") == name).select(F.col("path").alias("_path"))
             ledger = table_files.join(ledger, "_path", "left").select(
                 F.lit(name).alias("table_name"), "_path",
                 F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
                 F.coalesce("rejected", F.lit(0)).alias("rejected"))
+            rows = framed.rows(name, spec.columns)
             if key:
                 if self.store.exists(spec.staging):
                     state = self.store.read(spec.staging)
@@ -122,7 +122,10 @@ class StagingSink:
                     target = self.targets.get(spec.staging)
                     target = target.select(*spec.column_names) if target is not None else _empty(spark, spec)
                     state = LD.with_null_lineage(target)
-                merged = merge_ordered(state, rows, key, spec.column_names)
+                # Only the last row of each key is decoded into the merge, which reads it twice.
+                latest = f"{folder}/latest/{spec.staging}"
+                LD.latest_per_key(rows, key, [*spec.column_names, *LD.SOURCE_ORDER]).write.parquet(latest)
+                merged = merge_ordered(state, spark.read.parquet(latest), key, spec.column_names)
                 self.store.write(spec.staging, merged)
                 self.store.publish()
             else:
@@ -130,7 +133,6 @@ class StagingSink:
             (ledger.withColumn(LD.SOURCE_FILE, LD.source_file_id(F.col("_path")))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("table_name", LD.SOURCE_FILE).parquet(f"{self.root}/{LEDGER}"))
-        batch.unpersist()
 
     def _fixed_columns(self, spec: L.TableSpec) -> L.TableSpec:
         """The columns that the table's first file gave it; later files never change them."""

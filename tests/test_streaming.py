@@ -78,3 +78,6 @@ def test_landing_stream_continues_without_applying_files_twice(spark, tmp_path):
     assert run() == [("customers", 1, 2, 0, 2)]
     land("b", 2, [["2", "Rob"], ["3", "Cy"], ["", "none"]])
     assert run() == run() == [("customers", 2, 5, 1, 3)]
+    # Each batch was cut into records once, and the merge read one row for each key.
+    cut = list((tmp_path / "state" / "batches").iterdir())
+    assert sorted(spark.read.parquet(f"{b}/latest/stg_customers").count() for b in cut) == [2, 2]
