@@ -81,3 +81,11 @@ def test_landing_stream_continues_without_applying_files_twice(spark, tmp_path):
     # Each batch was cut into records once, and the merge read one row for each key.
     cut = list((tmp_path / "state" / "batches").iterdir())
     assert sorted(spark.read.parquet(f"{b}/latest/stg_customers").count() for b in cut) == [2, 2]
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    spark.range(30).repartition(3).write.parquet(str(tmp_path / "numbers.parquet"))
+    sizes = []
+    stream_table(spark, str(tmp_path), "numbers").writeStream.foreachBatch(lambda batch, epoch: sizes.append(batch.count())).option(
+        "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [30]
