@@ -7,11 +7,13 @@ their records, in any order.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources import dbf
+from ..sources.store import TableStore
 
 SKETCH_BITS = 14  # a relative error of about 0.8%; small counts are exact
 PROFILES = "table_name string, path string, run_date date, rows long, field_name string, filled long, sketch binary"
@@ -34,20 +36,18 @@ class ProfileStore:
     """The profiles of all files seen so far, below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.path = spark, f"{root.rstrip('/')}/profiles"
+        self.spark, self.store = spark, TableStore(spark, f"{root.rstrip('/')}/profiles")
 
     def profiles(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(PROFILES).parquet(self.path)
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], PROFILES)
+        runs = self.store.manifest().values()
+        return self.spark.read.schema(PROFILES).parquet(*runs) if runs else self.spark.createDataFrame([], PROFILES)
 
     def add(self, files: DataFrame) -> None:
-        """Profile the files not seen before.  They count once their profiles are written, in one file."""
-        new = files.join(self.profiles().select("path").distinct(), "path", "left_anti")
-        profile_files(new).coalesce(1).write.mode("append").parquet(self.path)
+        """Profile the files not seen before.  They count once all their profiles are written."""
+        seen = F.broadcast(self.profiles().select("path").distinct())  # names only, so that no file's content is shuffled
+        new = files.join(seen, "path", "left_anti")
+        self.store.write(f"run-{uuid.uuid4().hex[:12]}", profile_files(new))
+        self.store.publish()
 
 
 def profile_by_day(profiles: DataFrame) -> DataFrame:

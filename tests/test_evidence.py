@@ -64,6 +64,21 @@ def test_running_profile_reads_each_file_once(spark, small_dir, tmp_path):
         assert abs(got[at]["approx_distinct"] - distinct) <= (0 if distinct <= 100 else 0.05 * distinct)
 
 
+def test_profiles_are_written_by_many_tasks(spark, small_dir, tmp_path):
+    # As with more profiles than one task takes: no small partitions merged, none broadcast.
+    store = ProfileStore(spark, str(tmp_path))
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {option: spark.conf.get(option) for option in large}
+    try:
+        for option, value in large.items():
+            spark.conf.set(option, value)
+        store.add(spark.read.parquet(f"{small_dir}/landing_files.parquet"))
+    finally:
+        for option, value in before.items():
+            spark.conf.set(option, value)
+    assert len(store.profiles().inputFiles()) > 1
+
+
 def test_foreign_key_candidates(spark):
     tables = {"a": ([(1, "x", 1), (1, "y", 3), (2, "", None), (None, "X", 9)], "id bigint, t string, up int"),
               "b": ([(1, "x"), (3, "x"), (3, None)], "a_id int, t string"), "c": ([(5.0,)], "price double")}
