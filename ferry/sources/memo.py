@@ -48,8 +48,12 @@ def _texts(memos: DataFrame, chunks: DataFrame) -> DataFrame:
     base = F.col("chunk") * CHUNK
     first, stop = F.greatest(F.col("begin") - base, F.lit(0)), F.least(F.col("end") - base, F.lit(CHUNK))
     part = F.decode(F.col("bytes").substr((first + 1).cast("int"), (stop - first).cast("int")), "ISO-8859-1")
-    pieces = F.array_sort(F.collect_list(F.struct("chunk", F.translate(part, _DROPPED, "").alias("text"))))
-    return parts.join(chunks, ["memo_path", "chunk"]).groupBy("memo_path", "start").agg(
+    # The one-row explode keeps the optimizer from cutting the text out inside the aggregation,
+    # which would then hold, and spill, a whole chunk for each memo.
+    texts = parts.join(chunks, ["memo_path", "chunk"]).select(
+        "memo_path", "start", "chunk", F.explode(F.array(F.translate(part, _DROPPED, ""))).alias("text"))
+    pieces = F.array_sort(F.collect_list(F.struct("chunk", "text")))
+    return texts.groupBy("memo_path", "start").agg(
         F.nullif(F.trim(F.array_join(pieces["text"], "")), F.lit("")).alias("memo"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import struct
 
 from ferry.sources.memo import CHUNK, memo_texts
@@ -33,3 +34,10 @@ def test_memo_texts(spark):
     memos = {8: "caf\tone\r\n", 10: None, 11: long_text, edge: "at a border"}
     want = {("/a/V.DBF", i): (p, p in memos, memos.get(p)) for i, p in enumerate(pointers)}
     assert got == want | {("/b/V.dbf", 0): (8, False, None)}
+
+
+def test_memos_are_put_together_without_their_chunks(spark):
+    files = spark.createDataFrame([], "path string, modification_time timestamp_ntz, length bigint, content binary")
+    plan = memo_texts(files)._jdf.queryExecution().optimizedPlan().toString()
+    collected = re.findall(r"collect_list\(.*", plan)
+    assert collected and not any("bytes#" in c for c in collected)
