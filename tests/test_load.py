@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ferry.operators import landing as L
 from ferry.operators import load as LD
 from tests.compare import same_rows, spark_rows
 from tests.dbf_model import make_dbf
@@ -86,3 +87,10 @@ def test_deleted_records_look_in_their_own_table(spark):
         ("employees", "/a/employees.dbf", 0, 1, True, False), ("employees", "/a/employees.dbf", 1, 2, False, True),
         ("employees", "/a/employees.dbf", 3, None, False, False), ("employees_old", "/a/employees_old.dbf", 1, 9, True, False)])
     assert ok, why
+
+
+def test_applied_files_are_listed_without_their_contents(spark, small_dir):
+    files = spark.read.parquet(f"{small_dir}/landing_files.parquet")
+    paths = L.table_paths(files, L.STOCKMOV)
+    assert "content" not in paths._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(paths.collect()) == sorted(L.table_headers(files, L.STOCKMOV).select("path").collect()) != []
