@@ -92,5 +92,5 @@ def test_deleted_records_look_in_their_own_table(spark):
 def test_applied_files_are_listed_without_their_contents(spark, small_dir):
     files = spark.read.parquet(f"{small_dir}/landing_files.parquet")
     paths = L.table_paths(files, L.STOCKMOV)
-    assert "content" not in paths._jdf.queryExecution().optimizedPlan().toString()
+    assert "content" not in paths._jdf.queryExecution().executedPlan().toString()
     assert sorted(paths.collect()) == sorted(L.table_headers(files, L.STOCKMOV).select("path").collect()) != []
