@@ -34,5 +34,5 @@ def test_a_merge_keeps_rows_apart_from_those_it_replaces(spark, tmp_path, monkey
     files = [(f"/{d.day}/employees.dbf", d, make_dbf(FIELDS, [["7", f"n{d.day}"], [str(2000 + d.day), "new"]])) for d in DAYS[:2]]
     state = StagingState(spark, str(tmp_path), {"stg_employees": held})
     assert [tuple(r)[5:8] for r in run_new_days(state, listing(spark, files)).orderBy("run_date").collect()] == [(1, 1, 1001), (1, 1, 1002)]
-    assert parts == [[1, 999]]  # staging rows to be matched, and those left where they are
+    assert parts == [[2, 2], [1, 999]]  # the export rows and the staging rows: to be matched, left where they are
     assert {r["EMP_NAME"] for r in state.keyed("stg_employees").filter("EMP_ID = 7").collect()} == {"n2"}
