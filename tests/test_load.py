@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ferry.operators import landing as L
 from ferry.operators import load as LD
+from ferry.sources import dbf
 from tests.compare import same_rows, spark_rows
 from tests.dbf_model import make_dbf
 
@@ -37,6 +38,24 @@ def test_upsert_is_idempotent(spark):
     assert ok, why
 
 
+def test_replacing_keys_equals_a_merge(spark):
+    target = spark.createDataFrame([(1, "old"), (2, "keep"), (None, "nullkey"), (1, "dup")], TARGET)
+    source = spark.createDataFrame([(1, "new", T0, "/a", 0), (3, "first", T0, "/a", 1), (3, "last", T1, "/a", 0), (None, "x", T1, "/a", 2)], SOURCE)
+    replaced = LD.replace_keys(target, LD.latest_per_key(source, "K", target.columns), "K")
+    ok, why = same_rows(spark_rows(replaced), spark_rows(LD.upsert(target, source, "K")))
+    assert ok, why
+
+
+def test_first_records_in_source_order(spark):
+    # Made-up exports; the older file's first record is deleted.
+    blobs = [("/b.dbf", T0, make_dbf([("K", "N", 3, 0)], [["1"], ["2"], ["3"]], deleted={0})),
+             ("/a.dbf", T1, make_dbf([("K", "N", 3, 0)], [["4"], ["5"]]))]
+    files = spark.createDataFrame([(p, t, len(b), bytearray(b)) for p, t, b in blobs],
+                                  "path string, modification_time timestamp_ntz, length bigint, content binary")
+    first = L.first_records(dbf.headers(files), (("K", "bigint"),), 3)
+    assert sorted(r["K"] for r in first.collect()) == [2, 3, 4]
+
+
 def test_append_files_is_idempotent(spark, tmp_path):
     rows = spark.createDataFrame([(1, "x", T0, "/a", 0), (1, "x", T0, "/a", 1), (2, None, T0, "/b", 0)], SOURCE)
     path = str(tmp_path / "keyless")
