@@ -12,12 +12,12 @@ from tests.test_incremental import DAYS, FIELDS, listing
 def test_no_matching_row_is_missed(spark):
     df = spark.range(-500, 20000).selectExpr("CAST(IF(id % 100 = 7, NULL, id) AS INT) AS k", "id AS v")
     keys = spark.range(-600, 400).selectExpr("IF(id = 5, NULL, id) AS k")  # of another type
-    may_match, others = split_by_keys(df, keys, "k")
+    may_match, others = split_by_keys(df, keys, "k", 1_000_000)
     wanted = set(range(-500, 400)) - {5} - {v for v in range(-500, 400) if v % 100 == 7}
     found = [r["v"] for r in may_match.collect()]
     assert wanted <= set(found) and len(found) < len(wanted) + 10
     assert sorted(found + [r["v"] for r in others.collect()]) == list(range(-500, 20000))
-    assert split_by_keys(df, keys.limit(0), "k")[0].count() == 0
+    assert split_by_keys(df, keys.limit(0), "k", 0)[0].count() == 0
 
 
 def test_a_merge_keeps_rows_apart_from_those_it_replaces(spark, tmp_path, monkeypatch):
@@ -25,9 +25,9 @@ def test_a_merge_keeps_rows_apart_from_those_it_replaces(spark, tmp_path, monkey
     from ferry.operators import incremental
     parts = []
 
-    def split(df, keys, key):
-        parts.append([part.count() for part in split_by_keys(df, keys, key)])
-        return split_by_keys(df, keys, key)
+    def split(df, keys, key, expected):
+        parts.append([part.count() for part in split_by_keys(df, keys, key, expected)])
+        return split_by_keys(df, keys, key, expected)
 
     monkeypatch.setattr(incremental, "split_by_keys", split)
     held = staging_rows(spark, "employees", [{"EMP_ID": i, "EMP_NAME": "held"} for i in range(1000)])
