@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ferry.llm.decontamination import benchmark_hits, remove_contaminated
 from ferry.llm.jaccard_join import drop_near_copies, near_copies
@@ -17,7 +20,8 @@ from ferry.llm.quality_ranking import CUT_SCORE, score_quality, train_quality
 from ferry.llm.samples import held_out
 from ferry.llm.shuffle_shards import assign_shards
 from ferry.llm.source_mix import mix_sources, repeat_to_mix
-from ferry.llm.spot_signatures import fingerprint_documents, likeness, near_fingerprints, signature_sets
+from ferry.llm.spot_signatures import (fingerprint_documents, least_differences, likeness, near_fingerprints, signature_sets, sketch,
+                                       with_next_row)
 from ferry.llm.toxic_spans import tag_toxic_spans, train_spans
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -192,6 +196,32 @@ def test_fingerprints(docs, none, rows):
     assert fingerprint_documents(none).count() == 0
 
 
+def test_texts_travel_compressed_to_their_successors(spark):
+    # Made-up texts, some with the same key or none, that begin alike.
+    made = [(None if i % 9 == 0 else i // 2, prose(1, 20) + prose(i, i % 11 * 40)) for i in range(60)] + [(7, None), (7, "")]
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(5)
+    texts = [t or "" for _, t in sorted(made, key=lambda r: (r[0] is not None, r[0] or 0, (r[1] or "").encode()))]
+    edited = [t[: len(t) - len(t) // 4] + after[: len(t) // 4] for t, after in zip(texts, texts[1:] + texts[:1])]
+    out = fingerprint_documents(docs, partitions=4).collect()
+    assert sorted(r["edited_sha256"] for r in out) == sorted(hashlib.sha256(t.encode()).hexdigest() for t in edited)
+    dealt = with_next_row(docs.fillna("", "text"), "doc_id", 4)
+    assert "text" not in dealt.columns
+    size, moved = dealt.agg(F.sum("size"), F.sum(F.octet_length("packed") + F.octet_length("start"))).first()
+    assert moved < 0.7 * size
+
+
+def test_sketches_rule_out_unlike_sets_only():
+    draw = np.random.default_rng(1)
+    base = draw.integers(0, 1 << 32, 3000, np.uint32)
+    sets = [np.unique(np.append(base[:n], draw.integers(0, 1 << 32, more, np.uint32))) for n in (1, 90, 130, 1000, 3000) for more in (0, 3, 40)]
+    sets += [np.unique(draw.integers(0, 1 << 32, 1000, np.uint32))]
+    a, b = np.triu_indices(len(sets), 1)
+    least = least_differences([sketch(s) for s in sets], a, b)
+    assert all(n <= len(np.setxor1d(sets[i], sets[j])) for i, j, n in zip(a, b, least))
+    other = least_differences([sketch(sets[9]), sketch(sets[-1])], np.array([0]), np.array([1]))[0]
+    assert other > (len(sets[9]) + len(sets[-1])) / 9  # more than two sets of similarity 0.8 differ by
+
+
 def test_near_fingerprints_of_distant_documents(spark):
     texts = [prose(i % 20, 150 + i % 3) + " " + prose(i + 90, i % 7 * 4) for i in range(60)]
     sets = signature_sets(pa.array(texts))
